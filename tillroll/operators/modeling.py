@@ -247,31 +247,66 @@ def accuracy_by_country(predictions: DataFrame, n: int = 10, actual: str = TARGE
 
 # ---------------------------------------------------------------- bundles
 
+class _LazyModels(dict):
+    """Scorers by name, each loaded from storage on first use."""
+
+    def __init__(self, run: str, names):
+        super().__init__()
+        self._run, self._names = run, list(names)
+
+    def __missing__(self, name: str) -> PipelineModel:
+        if name not in self._names:
+            raise KeyError(name)
+        model = PipelineModel.load(f"{self._run}/models/{name}")
+        self[name] = model
+        return model
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self):
+        return len(self._names)
+
+    def items(self):
+        return [(n, self[n]) for n in self._names]
+
+    def keys(self):
+        return list(self._names)
+
+
+_LOADED: dict[str, "Bundle"] = {}
+
+
 class Bundle:
     """Fitted encoders, scorers by name and metadata, stored under one folder.
 
-    Layout: ``<base>/runs/<run_id>/encoders``, ``.../models/<name>``,
-    ``.../metrics`` and a one-row ``<base>/meta/run_id=<run_id>`` table
-    written last, so a run becomes visible only once complete.
+    Layout: ``<base>/runs/<run_id>/encoders``, ``.../models/<name>`` and a
+    one-row ``<base>/meta/run_id=<run_id>`` table written last, so a run
+    becomes visible only once complete.  Loaded scorers are read lazily and
+    kept for the session.
     """
 
-    def __init__(self, encoders: PipelineModel, models: dict[str, PipelineModel], best: str,
-                 trained_at, run_id: str | None = None):
-        self.encoders, self.models, self.best = encoders, models, best
+    def __init__(self, encoders, models, best: str, trained_at, run_id: str | None = None):
+        self._encoders, self.models, self.best = encoders, models, best
         self.trained_at = trained_at
         self.run_id = run_id or uuid.uuid4().hex
+        self._run = None
+
+    @property
+    def encoders(self) -> PipelineModel:
+        if self._encoders is None:
+            self._encoders = PipelineModel.load(f"{self._run}/encoders")
+        return self._encoders
 
     @property
     def scorer(self) -> PipelineModel:
         return self.models[self.best]
 
-    def save(self, spark: SparkSession, base: str, metrics: DataFrame | None = None, passed: bool = True) -> str:
+    def save(self, spark: SparkSession, base: str, passed: bool = True) -> str:
         run = f"{base}/runs/{self.run_id}"
         self.encoders.write().overwrite().save(f"{run}/encoders")
-        for name, m in self.models.items():
-            m.write().overwrite().save(f"{run}/models/{name}")
-        if metrics is not None:
-            metrics.write.mode("overwrite").parquet(f"{run}/metrics")
+        for name in list(self.models):
+            self.models[name].write().overwrite().save(f"{run}/models/{name}")
         meta = spark.createDataFrame(
             [(self.best, TARGET, list(FEATURES), len(FEATURES), self.trained_at, passed, sorted(self.models))],
             "ModelName string, Target string, Features array<string>, NumFeatures int, TrainedAt timestamp, "
@@ -290,9 +325,12 @@ class Bundle:
         if row is None:
             raise FileNotFoundError(f"no model bundle under {base}")
         run = f"{base}/runs/{row['run_id']}"
-        encoders = PipelineModel.load(f"{run}/encoders")
-        models = {n: PipelineModel.load(f"{run}/models/{n}") for n in row["Models"]}
-        return Bundle(encoders, models, row["ModelName"], row["TrainedAt"], row["run_id"])
+        if run in _LOADED:
+            return _LOADED[run]
+        bundle = Bundle(None, _LazyModels(run, row["Models"]), row["ModelName"], row["TrainedAt"], row["run_id"])
+        bundle._run = run
+        _LOADED[run] = bundle
+        return bundle
 
     def metadata(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(

@@ -258,5 +258,6 @@ def model_sanity_checks(spark: SparkSession, folder: str) -> DataFrame:
     checks = F.array(
         F.struct(F.lit("non_negative").alias("Check"), F.col("probe").alias("Value"),
                  (F.col("probe") >= 0).alias("Passed")),
-        F.struct(F.lit("rises_with_revenue"), F.col("high") - F.col("low"), (F.col("high") - F.col("low")) > 0))
+        F.struct(F.lit("rises_with_revenue").alias("Check"), (F.col("high") - F.col("low")).alias("Value"),
+                 ((F.col("high") - F.col("low")) > 0).alias("Passed")))
     return p.select(F.explode(checks).alias("c")).select("c.*")
