@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -149,18 +150,31 @@ def with_label(df: DataFrame) -> DataFrame:
 ROWS_PER_PARTITION = 250_000
 
 
+def training_partitions(rows: int, parallelism: int) -> int:
+    """At least one partition per core, and more once partitions would pass
+    ``ROWS_PER_PARTITION`` rows."""
+    return max(1, parallelism, -(-rows // ROWS_PER_PARTITION))
+
+
 def fit_models(train: DataFrame, names=MODEL_NAMES, params: dict | None = None) -> dict[str, PipelineModel]:
-    """Fit each named model on encoded training rows (persisted while fitting).
+    """Fit the named models on encoded training rows.
 
-    The rows are coalesced (no shuffle) to about ``ROWS_PER_PARTITION`` rows
-    per partition: large inputs keep thousands of tasks, small ones avoid
-    paying per-task overhead on every tree level of every boosting round.
+    The rows are spread over ``training_partitions`` partitions and persisted
+    while the trees iterate.  The models are independent, so they are fitted
+    concurrently: Spark interleaves their jobs, which keeps the cores busy
+    while boosting rounds wait on their many small stages.
     """
     rows = train.count()
-    parts = max(1, min(train.rdd.getNumPartitions(), -(-rows // ROWS_PER_PARTITION)))
-    data = with_label(train).coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = train.sparkSession
+    target = training_partitions(rows, spark.sparkContext.defaultParallelism)
+    current = train.rdd.getNumPartitions()
+    spread = train.repartition(target) if target > current else train.coalesce(target)
+    data = with_label(spread).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {n: scorer_pipeline(n, (params or {}).get(n)).fit(data) for n in names}
+        data.count()
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            futures = {n: pool.submit(scorer_pipeline(n, (params or {}).get(n)).fit, data) for n in names}
+            return {n: f.result() for n, f in futures.items()}
     finally:
         data.unpersist()
 
