@@ -129,3 +129,11 @@ def test_rule_estimate_reports(spark, sf001):
     sample = estimates.prediction_sample(spark, sf001)
     assert sample.count() == 2000 and _same(sample, estimates.prediction_sample(spark, sf001))
     assert sample.dropDuplicates(["StockCode", "Country", "Year", "Month", "WeekOfYear", "DayOfWeek"]).count() == 2000
+
+
+def test_calendar_helpers(spark):
+    import datetime as dt
+    from tillroll.functions import shift, week_label
+    row = spark.createDataFrame([(dt.datetime(2024, 1, 31, 10, 30), 2023, 7)], "ts timestamp, y int, w int") \
+        .select(shift("ts", 1, 5).alias("s"), week_label("y", "w").alias("l")).first()
+    assert row.s == dt.datetime(2024, 2, 29, 15, 30) and row.l == "2023-W07"

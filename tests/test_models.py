@@ -131,3 +131,11 @@ def test_run_log_records_each_model(spark, sf0001):
     assert sorted(runs.RunName) == sorted(mdl.MODEL_NAMES)
     split = models.time_split(spark, sf0001).groupBy("Split").count().toPandas().set_index("Split")["count"]
     assert (runs.TrainRows == split["train"]).all() and (runs.TestRows == split["test"]).all()
+
+
+def test_assemble_features_zero_fills(spark):
+    # Made up for the test: one complete row and one with every feature missing.
+    df = spark.createDataFrame([tuple(float(x) for x in range(1, 11)), tuple([None] * 10)], ", ".join(f"{c} double" for c in FEATURES))
+    rows = mdl.assemble_features(df).select("features").collect()
+    assert list(rows[0].features) == [float(x) for x in range(1, 11)] and list(rows[1].features) == [0.0] * 10
+    assert mdl.assemble_features(df, how="drop").count() == 1

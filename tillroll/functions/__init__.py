@@ -7,6 +7,8 @@ from tillroll.functions.calendar import (
     day_of_week,
     iso_week,
     month_label,
+    shift,
+    week_label,
 )
 from tillroll.functions.money import (
     MONEY,
@@ -42,4 +44,6 @@ __all__ = [
     "round2",
     "round_half_away",
     "season",
+    "shift",
+    "week_label",
 ]

@@ -48,3 +48,16 @@ def calendar_columns(ts: str | Column = "InvoiceDate", names=None) -> dict[str,
     t = _col(ts)
     names = list(CALENDAR_COLUMNS) if names is None else list(names)
     return {n: CALENDAR_COLUMNS[n](t) for n in names}
+
+
+def shift(ts: str | Column, months: int | Column = 0, hours: int | Column = 0) -> Column:
+    """Move a timestamp by calendar months (day clamped to the month's end, time
+    of day kept) and then by whole hours."""
+    m = months if isinstance(months, Column) else F.lit(months)
+    h = hours if isinstance(hours, Column) else F.lit(hours)
+    return F.timestamp_add("HOUR", h, F.timestamp_add("MONTH", m, _col(ts)))
+
+
+def week_label(year: str | Column, week: str | Column) -> Column:
+    """yyyy-Www label of a calendar year and ISO week, e.g. 2023-W07."""
+    return F.concat(_col(year).cast("string"), F.lit("-W"), F.lpad(_col(week).cast("string"), 2, "0"))

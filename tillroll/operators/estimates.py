@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import week_label
 from tillroll.operators.quality import equal_width_histogram
 from tillroll.operators.reports import top_n
 from tillroll.schemas import FEATURE_KEY
@@ -111,8 +112,8 @@ def error_by_country(scored: DataFrame, n: int = 10, actual: str = "Actual", pre
 def weekly_actual_vs_predicted(scored: DataFrame, actual: str = "Actual", predicted: str = "Predicted") -> DataFrame:
     """Weekly sums of actual and predicted demand with a yyyy-Www label."""
     agg = scored.groupBy("Year", "WeekOfYear").agg(F.sum(actual).alias("Actual"), F.sum(predicted).alias("Predicted"))
-    label = F.concat(F.col("Year").cast("string"), F.lit("-W"), F.lpad(F.col("WeekOfYear").cast("string"), 2, "0"))
-    return agg.select("Year", "WeekOfYear", label.alias("Week"), "Actual", "Predicted").orderBy("Year", "WeekOfYear")
+    return agg.select("Year", "WeekOfYear", week_label("Year", "WeekOfYear").alias("Week"), "Actual",
+                      "Predicted").orderBy("Year", "WeekOfYear")
 
 
 def prediction_sample(scored: DataFrame, n: int = 2000, seed: int = 42, key=FEATURE_KEY) -> DataFrame:

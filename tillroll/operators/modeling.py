@@ -120,6 +120,14 @@ def _prepare_features() -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
 
 
+def assemble_features(df: DataFrame, cols=FEATURES, how: str = "zero", output: str = "features") -> DataFrame:
+    """The feature vector of each row: nulls zero-filled (``how='zero'``) or the
+    row dropped (``how='drop'``), then assembled into one vector column."""
+    prepared = df.fillna(0, subset=list(cols)) if how == "zero" else df.dropna(subset=list(cols))
+    doubles = prepared.withColumns({c: F.col(c).cast("double") for c in cols})
+    return VectorAssembler(inputCols=list(cols), outputCol=output).transform(doubles)
+
+
 def _regressor(name: str, params: dict):
     common = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction"}
     if name == "LinearRegression":
@@ -346,6 +354,10 @@ class Bundle:
         _LOADED[run] = bundle
         return bundle
 
+    def model_info(self, spark: SparkSession) -> DataFrame:
+        """Name, target, feature list, feature count and training time, as one row."""
+        return self.metadata(spark)
+
     def metadata(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(self.best, TARGET, list(FEATURES), len(FEATURES), self.trained_at)],

@@ -48,6 +48,11 @@ def top_n(df: DataFrame, n: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def first_rows(df: DataFrame, n: int, order: list[str | Column]) -> DataFrame:
+    """First n rows of any table in a stated order, for previews and bounded replays."""
+    return top_n(df, n, *[F.col(c) if isinstance(c, str) else c for c in order])
+
+
 # ---------------------------------------------------------------- by country
 
 def country_revenue(tx: DataFrame, n: int = 10) -> DataFrame:
