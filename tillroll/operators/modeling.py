@@ -338,12 +338,15 @@ class Bundle:
 
     @staticmethod
     def load(spark: SparkSession, base: str, run_id: str | None = None, require_passed: bool = False) -> "Bundle":
+        """A stored run: the given one, else the newest that passed the model
+        gate, else (nothing passed yet) the newest.  A run that fails the gate
+        therefore never displaces an accepted model."""
         meta = spark.read.parquet(f"{base}/meta")
         if run_id is not None:
             meta = meta.where(F.col("run_id") == run_id)
         elif require_passed:
             meta = meta.where("Passed")
-        row = meta.orderBy(F.desc("TrainedAt"), F.desc("run_id")).first()
+        row = meta.orderBy(F.desc("Passed"), F.desc("TrainedAt"), F.desc("run_id")).first()
         if row is None:
             raise FileNotFoundError(f"no model bundle under {base}")
         run = f"{base}/runs/{row['run_id']}"
