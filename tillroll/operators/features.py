@@ -24,12 +24,25 @@ def _first_description():
 
 
 def product_day_lines(tx: DataFrame) -> DataFrame:
-    """One row per StockCode, Country and Date with exact sums and distinct counts."""
-    return tx.groupBy("StockCode", "Country", F.to_date("InvoiceDate").alias("Date")).agg(
+    """One row per StockCode, Country and Date with exact sums and distinct counts.
+
+    Picking a description is a string-valued aggregate, which Spark can only
+    run sort-based; the sums and distinct counts can run hash-based.  So the
+    two are separate aggregations (the description one over lines that have
+    a description, without the distinct-count row expansion), joined at the
+    product-day grain, which is far smaller than the line grain.
+    """
+    keys = ["StockCode", "Country", F.to_date("InvoiceDate").alias("Date")]
+    numbers = tx.groupBy(*keys).agg(
         F.sum("Quantity").alias("_qty"), money_sum().alias("_rev"), price_mean().alias("_price"),
         F.count_distinct("InvoiceNo").alias("NumInvoices"),
-        F.count_distinct("CustomerID").alias("UniqueCustomers"),
-        _first_description().alias("Description"))
+        F.count_distinct("CustomerID").alias("UniqueCustomers"))
+    names = tx.where(F.col("Description").isNotNull()).groupBy(*keys).agg(
+        _first_description().alias("Description")).alias("d")
+    n = numbers.alias("n")
+    on = [F.col("n.StockCode").eqNullSafe(F.col("d.StockCode")), F.col("n.Country").eqNullSafe(F.col("d.Country")),
+          F.col("n.Date") == F.col("d.Date")]
+    return n.join(names, on, "left").select("n.*", "d.Description")
 
 
 def _calendar_of(date: str = "Date") -> dict:
