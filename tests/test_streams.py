@@ -168,3 +168,18 @@ def test_stream_scores_equal_batch_scores(spark, sf0001):
     s = streams.stream_score_requests(spark, sf0001).select("request_id", "predicted_quantity")
     b = models.batch_score_requests(spark, sf0001)
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+
+
+def test_ingest_resumes_when_the_topic_grows(spark, sf001):
+    import shutil
+    topic = pd.read_parquet(os.path.join(sf001, "line_messages.parquet"))
+    folder = tempfile.mkdtemp(prefix="topic-")
+    half = len(topic) // 2
+    topic.iloc[:half].to_parquet(os.path.join(folder, "line_messages-0001.parquet"))
+    shutil.copy(os.path.join(sf001, "ledger_lines.parquet"), folder)
+    first = streams.ingest_message_stream(spark, folder).count()
+    topic.iloc[half:].to_parquet(os.path.join(folder, "line_messages-0002.parquet"))
+    both = streams.ingest_message_stream(spark, folder).count()
+    storable = streams.parse_line_messages(spark, sf001) \
+        .where("StockCode IS NOT NULL AND InvoiceDate IS NOT NULL AND Quantity > 0 AND UnitPrice > 0")
+    assert first < both == storable.count()

@@ -9,6 +9,8 @@ running a job again resumes where it stopped rather than starting over.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,14 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_message_stream(spark, folder, TOPIC, format="parquet")
 
 
+def topic_id(folder: str, name: str = TOPIC) -> str:
+    """Identity of a file topic: its folder and name, not its current files, so a
+    topic that grows resumes from its checkpoint instead of starting over."""
+    return hashlib.sha256(f"{folder.rstrip('/')}|{name}".encode()).hexdigest()[:16]
+
+
 def _place(spark: SparkSession, folder: str, job: str, source: str = TOPIC) -> str:
-    return storage_path(spark, "streams", job, data_signature(spark, folder, source))
+    return storage_path(spark, "streams", job, topic_id(folder, source))
 
 
 def parse_line_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +100,7 @@ def stream_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score requests as they arrive with the stored bundle (checkpointed append)."""
     bundle = current_bundle(spark, folder)
-    place = storage_path(spark, "streams", "scoring", data_signature(spark, folder, "scoring_requests"),
-                         bundle.run_id)
+    place = storage_path(spark, "streams", "scoring", topic_id(folder, "scoring_requests"), bundle.run_id)
     requests = spark.readStream.schema(SCORING_REQUEST).option("pathGlobFilter", "scoring_requests*.parquet") \
         .parquet(folder)
     append_to_table(score_requests(bundle, requests), f"{place}/scores", f"{place}/checkpoint").awaitTermination()
