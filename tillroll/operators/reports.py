@@ -37,12 +37,19 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(total, F.count(col).cast(DecimalType(20, 0)))
 
 
-def price_mean(price: str = "UnitPrice") -> Column:
-    """Exact unweighted mean of the unit price over lines."""
+def price_mean_exact(price: str = "UnitPrice") -> Column:
+    """Exact unweighted mean of the unit price over lines, as a decimal (for rounding)."""
     units = price_units(price)
     return mean_money(units_to_money(F.sum(units.cast(DecimalType(20, 0)))), F.count(units))
 
 
+def price_mean(price: str = "UnitPrice") -> Column:
+    """Unweighted mean unit price as the double nearest the exact mean: one
+    division of two integers that doubles hold exactly."""
+    units = price_units(price)
+    return F.sum(units.cast(DecimalType(20, 0))).cast("double") / (F.count(units).cast("double") * F.lit(1e4))
+
+
 def top_n(df: DataFrame, n: int, *order: Column) -> DataFrame:
     """The first n rows in the given order (a distributed top-k, not a full sort)."""
     return df.orderBy(*order).limit(n)
@@ -147,7 +154,7 @@ def seasonal_demand(tx: DataFrame) -> DataFrame:
     """By calendar season of the month: Winter 12-2, Spring 3-5, Summer 6-8, Autumn 9-11."""
     agg = tx.groupBy(season(F.month("InvoiceDate")).alias("Season")).agg(
         lines().alias("Transactions"), money_sum().alias("_rev"), F.sum("Quantity").alias("TotalQuantity"),
-        price_mean().alias("_price"), F.count_distinct("StockCode").alias("UniqueProducts"))
+        price_mean_exact().alias("_price"), F.count_distinct("StockCode").alias("UniqueProducts"))
     return agg.orderBy(F.desc("_rev"), "Season").select(
         "Season", "Transactions", round2("_rev").alias("TotalRevenue"), "TotalQuantity",
         round2("_price").alias("AvgPrice"), "UniqueProducts")
