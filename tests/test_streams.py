@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -183,3 +184,36 @@ def test_ingest_resumes_when_the_topic_grows(spark, sf001):
     storable = streams.parse_line_messages(spark, sf001) \
         .where("StockCode IS NOT NULL AND InvoiceDate IS NOT NULL AND Quantity > 0 AND UnitPrice > 0")
     assert first < both == storable.count()
+
+
+def test_windowed_sales_over_several_micro_batches(spark, sf001):
+    # The topic split into time-ordered files, replayed one file per micro-batch.
+    topic = pd.read_parquet(os.path.join(sf001, "line_messages.parquet")).sort_values(
+        ["timestamp", "partition", "offset"])
+    folder = tempfile.mkdtemp(prefix="topic-")
+    step = -(-len(topic) // 6)
+    for i in range(6):
+        topic.iloc[i * step:(i + 1) * step].to_parquet(os.path.join(folder, f"line_messages-{i:04d}.parquet"))
+    got = streams.windowed_country_sales(spark, folder, files_per_batch=1)
+    parsed = parse_messages(spark.read.parquet(*[os.path.join(folder, f) for f in sorted(os.listdir(folder))]))
+    everything = sw.country_window_sales(parsed.where("InvoiceDate IS NOT NULL"), "1 hour", "30 minutes", "exact")
+    f, g = everything.alias("f"), got.alias("g")
+    joined = g.join(f, (F.col("f.window_start") == F.col("g.window_start"))
+                    & F.col("f.Country").eqNullSafe(F.col("g.Country")), "left")
+    # Every emitted row is bounded by the all-records totals of its window.
+    assert joined.where("f.TransactionCount IS NULL OR g.TransactionCount > f.TransactionCount "
+                        "OR g.UniqueCustomers > f.UniqueCustomers").count() == 0
+    # Every on-time record (event time at least the latest earlier event time minus 10 minutes) is counted.
+    keyed = parsed.select("partition", "offset", "InvoiceDate").toPandas().merge(
+        topic[["partition", "offset", "timestamp"]], on=["partition", "offset"]).sort_values(
+        ["timestamp", "partition", "offset"])
+    latest_before = keyed.InvoiceDate.cummax().shift(1)
+    on_time = keyed[keyed.InvoiceDate.notna() & (latest_before.isna()
+                    | (keyed.InvoiceDate >= latest_before - pd.Timedelta(minutes=10)))]
+    ids = spark.createDataFrame(on_time[["partition", "offset"]].astype("int64"), "partition bigint, offset bigint")
+    timely = sw.country_window_sales(parsed.join(ids, ["partition", "offset"], "left_semi"),
+                                     "1 hour", "30 minutes", "exact").alias("t")
+    low = timely.join(g, (F.col("t.window_start") == F.col("g.window_start"))
+                      & F.col("t.Country").eqNullSafe(F.col("g.Country")), "left")
+    assert low.where("g.TransactionCount IS NULL OR g.TransactionCount < t.TransactionCount "
+                     "OR g.UniqueCustomers < t.UniqueCustomers").count() == 0

@@ -30,9 +30,12 @@ TRANSACTION_COLUMNS = LINE_FIELDS + ["Hour", "DayOfWeek", "DayName", "Month", "Y
                                      "MonthStr", "ProcessedAt"]
 
 
-def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _topic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The file topic as a stream; ``files_per_batch`` replays it as several
+    micro-batches (in file order) instead of one."""
     ensure_utc(spark)
-    return read_message_stream(spark, folder, TOPIC, format="parquet")
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else None
+    return read_message_stream(spark, folder, TOPIC, format="parquet", options=options)
 
 
 def topic_id(folder: str, name: str = TOPIC) -> str:
@@ -62,31 +65,31 @@ def replay_messages(spark: SparkSession, folder: str, max_records: int = 500_000
     return read_messages(spark, table_path(folder, TOPIC), "parquet", max_records)
 
 
-def ingest_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_message_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Drain the topic: parse, keep storable lines, add calendar parts, append
     to the transactions table partitioned by Year; returns the table."""
     place = _place(spark, folder, "ingest")
-    lines = clean_ingested(parse_messages(_topic_stream(spark, folder)).drop("partition", "offset"))
+    lines = clean_ingested(parse_messages(_topic_stream(spark, folder, files_per_batch)).drop("partition", "offset"))
     stored = with_calendar(lines).select(*TRANSACTION_COLUMNS)
     append_to_table(stored, f"{place}/transactions", f"{place}/checkpoint", partition_by=["Year"]) \
         .awaitTermination()
     return spark.read.parquet(f"{place}/transactions").select(*TRANSACTION_COLUMNS)
 
 
-def _windowed(spark: SparkSession, folder: str, job: str, build) -> DataFrame:
+def _windowed(spark: SparkSession, folder: str, job: str, build, files_per_batch: int | None = None) -> DataFrame:
     place = _place(spark, folder, job)
-    lines = parse_messages(_topic_stream(spark, folder))
+    lines = parse_messages(_topic_stream(spark, folder, files_per_batch))
     update_log(build(lines), f"{place}/updates", f"{place}/checkpoint").awaitTermination()
     log = spark.read.parquet(f"{place}/updates")
     return latest_per_key(log, ["window_start", "Country"]).select(*sw.OUTPUT)
 
 
-def windowed_country_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _windowed(spark, folder, "windowed", sw.windowed_country_sales)
+def windowed_country_sales(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    return _windowed(spark, folder, "windowed", sw.windowed_country_sales, files_per_batch)
 
 
-def approx_window_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _windowed(spark, folder, "approx_windowed", sw.approx_window_customers)
+def approx_window_customers(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    return _windowed(spark, folder, "approx_windowed", sw.approx_window_customers, files_per_batch)
 
 
 def tumbling_country_sales(spark: SparkSession, folder: str) -> DataFrame:
