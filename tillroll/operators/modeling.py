@@ -75,6 +75,21 @@ def fit_encoders(features: DataFrame) -> PipelineModel:
 
 # ---------------------------------------------------------------- splits
 
+# Largest table (rows) broadcast to every task by ``join_small``.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a table expected to be small: broadcast it when a count confirms it
+    has at most ``max_rows`` rows, otherwise fall back to a shuffle join.  The
+    small side is cached so the count does not compute it twice."""
+    small = small.cache()
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
 DAY_ORDER = ["Year", "WeekOfYear", "DayOfWeek", "Month"]
 
 
@@ -85,8 +100,8 @@ def time_split(features: DataFrame, train: float = 0.8, day_order=DAY_ORDER) ->
     Rows are counted per day key (one row per trading day, a small table),
     running totals of those counts give each day's first position, and rows
     are numbered only within their own day.  No step sorts the whole table.
-    The per-day table grows with the calendar, not the data, so it is
-    broadcast.
+    The per-day table grows with the calendar, not the data; it is broadcast
+    when its checked size allows (see ``join_small``).
     """
     frac = Fraction(train).limit_denominator(1_000_000)
     days = list(day_order)
@@ -98,7 +113,7 @@ def time_split(features: DataFrame, train: float = 0.8, day_order=DAY_ORDER) ->
     cutoff = F.floor((total.cast("bigint") * F.lit(frac.numerator)).cast("decimal(38,0)") / F.lit(frac.denominator))
     within = Window.partitionBy(*days).orderBy(F.asc_nulls_last("StockCode"), F.asc_nulls_last("Country"))
     pos = F.col("_start") + F.row_number().over(within) - 1
-    labelled = features.join(F.broadcast(offsets.drop("_n")), days).withColumn(
+    labelled = join_small(features, offsets.drop("_n"), days).withColumn(
         "Split", F.when(pos < cutoff, F.lit("train")).otherwise(F.lit("test")))
     return labelled.drop("_start")
 
@@ -326,14 +341,14 @@ class Bundle:
 
     def save(self, spark: SparkSession, base: str, passed: bool = True) -> str:
         run = f"{base}/runs/{self.run_id}"
-        self.encoders.write().overwrite().save(f"{run}/encoders")
+        self.encoders.write().save(f"{run}/encoders")
         for name in list(self.models):
-            self.models[name].write().overwrite().save(f"{run}/models/{name}")
+            self.models[name].write().save(f"{run}/models/{name}")
         meta = spark.createDataFrame(
             [(self.best, TARGET, list(FEATURES), len(FEATURES), self.trained_at, passed, sorted(self.models))],
             "ModelName string, Target string, Features array<string>, NumFeatures int, TrainedAt timestamp, "
             "Passed boolean, Models array<string>")
-        meta.write.mode("overwrite").parquet(f"{base}/meta/run_id={self.run_id}")
+        meta.write.parquet(f"{base}/meta/run_id={self.run_id}")
         return run
 
     @staticmethod

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +59,10 @@ def train(spark: SparkSession, folder: str, params: dict | None = None,
     instead of re-aggregating transactions.
     """
     base = model_base(spark, folder)
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
     run = f"{base}/runs/{run_id}"
     labelled = split_features(spark, folder)
-    labelled.write.mode("overwrite").parquet(f"{run}/features")
+    labelled.write.parquet(f"{run}/features")
     feats = spark.read.parquet(f"{run}/features")
 
     encoders = mdl.fit_encoders(feats)
@@ -74,17 +75,17 @@ def train(spark: SparkSession, folder: str, params: dict | None = None,
     for name, model in models.items():
         preds = mdl.predict(model, preds, mdl.PREDICTION_COLUMNS[name])
     preds.select(*FEATURE_KEY, TARGET, *mdl.PREDICTION_COLUMNS.values()) \
-        .write.mode("overwrite").parquet(f"{run}/scored")
+        .write.parquet(f"{run}/scored")
     scored = spark.read.parquet(f"{run}/scored")
     compared = mdl.compare_models(scored)
     compared = compared.join(mdl.validate_model(compared, min_r2, max_rmse).select("Model", "Passed"), "Model")
-    compared.write.mode("overwrite").parquet(f"{run}/metrics")
+    compared.write.parquet(f"{run}/metrics")
     stored = spark.read.parquet(f"{run}/metrics")
     best_row = stored.where("IsBest").select("Model", "Passed").first()
     best = best_row["Model"]
     scored.withColumn("BestModel", F.lit(best)).select(
         *FEATURE_KEY, TARGET, *mdl.PREDICTION_COLUMNS.values(), "BestModel") \
-        .write.mode("overwrite").parquet(f"{run}/predictions")
+        .write.parquet(f"{run}/predictions")
 
     sizes = feats.groupBy("Split").count()
     log = stored.select(
@@ -204,7 +205,7 @@ def batch_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the current bundle to a fresh place, load it back, compare metadata and scores."""
     bundle = current_bundle(spark, folder)
-    place = f"{model_base(spark, folder)}/roundtrip/{bundle.run_id}"
+    place = f"{model_base(spark, folder)}/roundtrip/{uuid.uuid4().hex}"
     bundle.save(spark, place)
     loaded = mdl.Bundle.load(spark, place, run_id=bundle.run_id)
     reqs = _requests(spark, folder)

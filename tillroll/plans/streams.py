@@ -10,6 +10,7 @@ running a job again resumes where it stopped rather than starting over.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def parse_line_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_line_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish stored transactions as gzip JSON-lines messages; returns what was written."""
-    target = storage_path(spark, "topics", data_signature(spark, folder), TOPIC)
+    target = storage_path(spark, "topics", data_signature(spark, folder), TOPIC, uuid.uuid4().hex)
     publish_messages(ledger(spark, folder), target, format="json", compression="gzip")
     return spark.read.schema("key string, value string").json(target)
 

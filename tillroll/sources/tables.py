@@ -25,9 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str, format: str = "parqu
     return reader.load(table_path(folder, name, suffix))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", format: str = "parquet",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", format: str = "parquet",
                 partition_by: list[str] | None = None) -> str:
-    """Write a table in place (overwrite or append)."""
+    """Write a table.  The default refuses to replace existing data; pass
+    ``mode='append'`` to add to it, or use :func:`publish_table` to replace a
+    table for readers without deleting the old version."""
     writer = df.write.format(format).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -58,7 +60,7 @@ def publish_table(df: DataFrame, base: str, format: str = "parquet",
     spark = df.sparkSession
     known = _versions(spark, base, format)
     path = f"{base.rstrip('/')}/version={(known[-1] + 1) if known else 0}"
-    write_table(df, path, "overwrite", format, partition_by)
+    write_table(df, path, "errorifexists", format, partition_by)
     return path
 
 
