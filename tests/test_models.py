@@ -139,3 +139,8 @@ def test_assemble_features_zero_fills(spark):
     rows = mdl.assemble_features(df).select("features").collect()
     assert list(rows[0].features) == [float(x) for x in range(1, 11)] and list(rows[1].features) == [0.0] * 10
     assert mdl.assemble_features(df, how="drop").count() == 1
+
+
+def test_model_info_row(spark, sf0001):
+    info = models.current_bundle(spark, sf0001).model_info(spark).first()
+    assert info.Target == "TotalQuantity" and info.NumFeatures == 10 and info.ModelName in mdl.MODEL_NAMES

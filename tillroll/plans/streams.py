@@ -13,7 +13,6 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators.prepare import clean_ingested, with_calendar
 from tillroll.plans.common import ledger, table
