@@ -35,5 +35,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def storage_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, under this package's own subfolder."""
-    return "/".join([shared_root(spark), "tillroll", *parts])
+    """A path below the shared folder, under this package's own subfolder and
+    version: stored models, tables and checkpoints written by one version are
+    never picked up by another."""
+    from tillroll import __version__
+    return "/".join([shared_root(spark), "tillroll", __version__, *parts])
