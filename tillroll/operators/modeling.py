@@ -105,7 +105,8 @@ def time_split(features: DataFrame, train: float = 0.8, day_order=DAY_ORDER) ->
     """
     frac = Fraction(train).limit_denominator(1_000_000)
     days = list(day_order)
-    counts = features.groupBy(*days).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per day key, computed once and shared by the offsets and the total.
+    counts = features.groupBy(*days).agg(F.count(F.lit(1)).alias("_n")).cache()
     before = Window.orderBy(*days).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     total = counts.agg(F.sum("_n")).scalar()
