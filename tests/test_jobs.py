@@ -137,3 +137,11 @@ def test_calendar_helpers(spark):
     row = spark.createDataFrame([(dt.datetime(2024, 1, 31, 10, 30), 2023, 7)], "ts timestamp, y int, w int") \
         .select(shift("ts", 1, 5).alias("s"), week_label("y", "w").alias("l")).first()
     assert row.s == dt.datetime(2024, 2, 29, 15, 30) and row.l == "2023-W07"
+
+
+def test_empty_slice_gives_zeros_and_na(spark, sf001):
+    r = reports.sliced_kpis(spark, sf001, country="Nowhere", year=2023).first()
+    assert (r.TotalRevenue, r.Invoices, r.Customers, r.Products, r.Countries, r.AvgOrderValue, r.TopCountry) == (
+        0.0, 0, 0, 0, 0, 0.0, "N/A")
+    everything = reports.sliced_kpis(spark, sf001, country=None, year=None).first()
+    assert everything == reports.kpis(spark, sf001).first()
