@@ -66,17 +66,21 @@ def _err(actual: str, predicted: str) -> Column:
     return F.col(actual).cast("double") - F.col(predicted).cast("double")
 
 
-def regression_metrics(scored: DataFrame, actual: str = "Actual", predicted: str = "Predicted") -> DataFrame:
-    """Rows, RMSE, MAE and R2 = 1 - SSE/SST (null when SST = 0), in one pass.
+def regression_metrics(scored: DataFrame, actual: str = "Actual", predicted: str = "Predicted",
+                       group: list[str] | None = None) -> DataFrame:
+    """Rows, RMSE, MAE and R2 = 1 - SSE/SST (null when SST = 0), in one pass,
+    overall or per ``group``.
 
     SST is n times the population variance of the actuals, which Spark
     accumulates with a numerically stable update rather than sum of squares.
     """
+    group = list(group or [])
     e = _err(actual, predicted)
     a = F.col(actual).cast("double")
-    agg = scored.agg(F.count(F.lit(1)).alias("Rows"), F.avg(e * e).alias("_mse"), F.avg(F.abs(e)).alias("MAE"),
-                     F.sum(e * e).alias("_sse"), (F.var_pop(a) * F.count(a)).alias("_sst"))
-    return agg.select("Rows", F.sqrt("_mse").alias("RMSE"), "MAE",
+    agg = scored.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("Rows"), F.avg(e * e).alias("_mse"), F.avg(F.abs(e)).alias("MAE"),
+        F.sum(e * e).alias("_sse"), (F.var_pop(a) * F.count(a)).alias("_sst"))
+    return agg.select(*group, "Rows", F.sqrt("_mse").alias("RMSE"), "MAE",
                       F.when(F.col("_sst") != 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("R2"))
 
 

@@ -250,12 +250,8 @@ def compare_models(predictions: DataFrame, actual: str = TARGET) -> DataFrame:
     long = predictions.select(actual, F.explode(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.lit(n).alias("Model"), F.col(c).alias("Predicted"))
         for i, (n, c) in enumerate(PREDICTION_COLUMNS.items())])).alias("m")).select(actual, "m.*")
-    per = None
-    for i, n in enumerate(PREDICTION_COLUMNS):
-        m = regression_metrics(long.where(F.col("_i") == i), actual, "Predicted") \
-            .select(F.lit(i).alias("_i"), F.lit(n).alias("Model"), "RMSE", "MAE", "R2")
-        per = m if per is None else per.unionByName(m)
-    return mark_best(per)
+    per = regression_metrics(long, actual, "Predicted", group=["_i", "Model"])
+    return mark_best(per.select("_i", "Model", "RMSE", "MAE", "R2"))
 
 
 def mark_best(metrics: DataFrame) -> DataFrame:
@@ -264,10 +260,14 @@ def mark_best(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("IsBest", F.row_number().over(w) == 1).orderBy("_i").drop("_i")
 
 
+def passes_gate(min_r2: float = MIN_R2, max_rmse: float = MAX_RMSE) -> Column:
+    """R2 >= min_r2 and RMSE <= max_rmse; a null metric fails."""
+    return F.coalesce((F.col("R2") >= min_r2) & (F.col("RMSE") <= max_rmse), F.lit(False))
+
+
 def validate_model(metrics: DataFrame, min_r2: float = MIN_R2, max_rmse: float = MAX_RMSE) -> DataFrame:
     """Passed when R2 >= min_r2 and RMSE <= max_rmse; a null metric fails."""
-    ok = F.coalesce((F.col("R2") >= min_r2) & (F.col("RMSE") <= max_rmse), F.lit(False))
-    return metrics.select("Model", "R2", "RMSE", ok.alias("Passed"))
+    return metrics.select("Model", "R2", "RMSE", passes_gate(min_r2, max_rmse).alias("Passed"))
 
 
 def accuracy_by_country(predictions: DataFrame, n: int = 10, actual: str = TARGET) -> DataFrame:

@@ -15,6 +15,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +78,7 @@ def train(spark: SparkSession, folder: str, params: dict | None = None,
     preds.select(*FEATURE_KEY, TARGET, *mdl.PREDICTION_COLUMNS.values()) \
         .write.parquet(f"{run}/scored")
     scored = spark.read.parquet(f"{run}/scored")
-    compared = mdl.compare_models(scored)
-    compared = compared.join(mdl.validate_model(compared, min_r2, max_rmse).select("Model", "Passed"), "Model")
+    compared = mdl.compare_models(scored).withColumn("Passed", mdl.passes_gate(min_r2, max_rmse))
     compared.write.parquet(f"{run}/metrics")
     stored = spark.read.parquet(f"{run}/metrics")
     best_row = stored.where("IsBest").select("Model", "Passed").first()
@@ -87,14 +87,13 @@ def train(spark: SparkSession, folder: str, params: dict | None = None,
         *FEATURE_KEY, TARGET, *mdl.PREDICTION_COLUMNS.values(), "BestModel") \
         .write.parquet(f"{run}/predictions")
 
-    sizes = feats.groupBy("Split").count()
+    sizes = feats.agg(F.count_if(F.col("Split") == "train").alias("train"),
+                      F.count_if(F.col("Split") == "test").alias("test")).first()
     log = stored.select(
         F.col("Model").alias("RunName"),
         F.create_map(*[x for n in mdl.MODEL_NAMES for x in (F.lit(n), F.lit(mdl.model_params_json(
             n, (params or {}).get(n))))])[F.col("Model")].alias("Params"),
-        sizes.where(F.col("Split") == "train").select(F.col("count")).scalar().alias("TrainRows"),
-        F.coalesce(sizes.where(F.col("Split") == "test").select(F.col("count")).scalar(),
-                   F.lit(0).cast("bigint")).alias("TestRows"),
+        F.lit(sizes["train"]).cast("bigint").alias("TrainRows"), F.lit(sizes["test"]).cast("bigint").alias("TestRows"),
         "RMSE", "MAE", "R2", F.current_timestamp().alias("LoggedAt"), F.lit(run_id).alias("RunId"))
     log.write.mode("append").parquet(run_log_path(spark))
 
@@ -108,7 +107,7 @@ def current_bundle(spark: SparkSession, folder: str) -> mdl.Bundle:
     base = model_base(spark, folder)
     try:
         return mdl.Bundle.load(spark, base)
-    except Exception:
+    except (FileNotFoundError, AnalysisException):
         return train(spark, folder)
 
 
