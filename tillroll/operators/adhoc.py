@@ -4,6 +4,10 @@ A caller's text is only ever executed as a subquery of a SELECT, so anything
 that is not a single query (DDL, inserts, several statements) fails to parse
 and nothing runs.  Without a LIMIT of its own the result is capped at a
 default row count, and floating-point columns are rounded for display.
+
+This is a guard against accidents, not a sandbox: a query can still read any
+path the session can (``parquet.`/path```) and call functions such as
+``reflect``.  Run untrusted text only in a session whose access is limited.
 """
 
 from __future__ import annotations
