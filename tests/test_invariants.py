@@ -71,3 +71,14 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     for op in (win.country_rank, rep.kpis, win.pareto, lambda t: rep.best_sellers(t, 15)):
         a, b = op(tx), op(shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_jobs_use_utc_whatever_the_session_zone(spark, sf0001):
+    expected = reports.daily_mart(spark, sf0001).collect()
+    hours = reports.hourly_pattern(spark, sf0001).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert reports.daily_mart(spark, sf0001).collect() == expected
+        assert reports.hourly_pattern(spark, sf0001).collect() == hours
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
