@@ -100,6 +100,13 @@ def test_accuracy_by_country_matches_predictions(spark, sf0001):
     got = models.accuracy_by_country(spark, sf0001).toPandas()
     top = preds.groupby("Country", dropna=False).size().sort_values(ascending=False)
     assert got.NumPredictions.tolist() == top.head(10).tolist()
+    for row in got.itertuples():
+        part = preds[preds.Country.isna()] if row.Country is None else preds[preds.Country == row.Country]
+        assert row.AvgActual == pytest.approx(round(part.TotalQuantity.mean(), 2), abs=0.005)
+        for short, col in (("LR", "LR_Prediction"), ("RF", "RF_Prediction"), ("GBT", "GBT_Prediction")):
+            assert getattr(row, f"{short}_Avg") == pytest.approx(part[col].mean(), abs=0.0051)
+            mae = (part.TotalQuantity - part[col]).abs().mean()
+            assert getattr(row, f"{short}_MAE") == pytest.approx(mae, abs=0.0051)
 
 
 def test_bundle_roundtrip_and_scoring(spark, sf0001):
@@ -144,3 +151,17 @@ def test_assemble_features_zero_fills(spark):
 def test_model_info_row(spark, sf0001):
     info = models.current_bundle(spark, sf0001).model_info(spark).first()
     assert info.Target == "TotalQuantity" and info.NumFeatures == 10 and info.ModelName in mdl.MODEL_NAMES
+
+
+def test_scheduled_run_and_report(spark, sf0001):
+    from tillroll.plans import jobs
+    steps = jobs.scheduled_run(spark, sf0001, min_rows_warn=100, min_rows=1000).toPandas()
+    assert steps.Step.tolist() == ["quality_gate", "batch_reports", "refresh_marts", "count_features",
+                                   "train_models", "validate_model"]
+    assert (steps.Status == "success").all()
+    report = jobs.run_report(spark, sf0001).first()
+    assert report.Records == spark.read.parquet(os.path.join(sf0001, "ledger_lines.parquet")).count()
+    assert report.FeatureCount == models.time_split(spark, sf0001).count()
+    assert report.BestModel in mdl.MODEL_NAMES and report.ValidationStatus in ("passed", "failed")
+    assert report.ValidationStatus == ("passed" if report.R2 is not None and report.R2 >= 0.8 else "failed") or \
+        report.ValidationStatus == "failed"

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,11 @@ def run_select(spark: SparkSession, folder: str, sql: str = SAMPLE_QUESTION_SQL,
     return run_select_sql(spark, sql, default_limit)
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """An append-only log table; later appends may add columns, so schemas merge."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def _run_reports_place(spark: SparkSession) -> str:
     return storage_path(spark, "scheduled_runs")
 
@@ -133,20 +139,21 @@ def scheduled_run(spark: SparkSession, folder: str, min_rows_warn: int = 100_000
         "RunId string, StartedAt timestamp, Records bigint, QualityScore double, FeatureCount bigint, "
         "BestModel string, R2 double, ValidationStatus string")
     report.write.mode("append").parquet(f"{_run_reports_place(spark)}/reports")
-    log = spark.createDataFrame([(run_id, n, s, sec) for n, s, sec in steps],
-                                "RunId string, Step string, Status string, Seconds double")
+    log = spark.createDataFrame([(run_id, i + 1, n, s, sec) for i, (n, s, sec) in enumerate(steps)],
+                                "RunId string, StepNo int, Step string, Status string, Seconds double")
     log.write.mode("append").parquet(f"{_run_reports_place(spark)}/steps")
-    return spark.read.parquet(f"{_run_reports_place(spark)}/steps").where(F.col("RunId") == run_id)
+    return read_log(spark, f"{_run_reports_place(spark)}/steps").where(F.col("RunId") == run_id) \
+        .orderBy("StepNo")
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row summary of the newest scheduled run (running one if there is none)."""
     place = f"{_run_reports_place(spark)}/reports"
     try:
-        reports = spark.read.parquet(place)
+        reports = read_log(spark, place)
         if reports.isEmpty():
             raise FileNotFoundError(place)
-    except Exception:
+    except (FileNotFoundError, AnalysisException):
         scheduled_run(spark, folder)
-        reports = spark.read.parquet(place)
+        reports = read_log(spark, place)
     return reports.orderBy(F.desc("StartedAt"), F.desc("RunId")).limit(1)

@@ -181,7 +181,7 @@ def validate_model(spark: SparkSession, folder: str) -> DataFrame:
 def log_run(spark: SparkSession, folder: str) -> DataFrame:
     """The run-log records of the newest training run of this data."""
     bundle = current_bundle(spark, folder)
-    runs = spark.read.parquet(run_log_path(spark))
+    runs = spark.read.option("mergeSchema", "true").parquet(run_log_path(spark))
     return runs.where(F.col("RunId") == bundle.run_id).drop("RunId")
 
 
