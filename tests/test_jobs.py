@@ -40,6 +40,8 @@ def test_publish_keeps_previous_version_readable(spark):
     with pytest.raises(Exception):
         publish_table(spark.range(2).select(F.assert_true(F.lit(False)).alias("x")), base)
     assert read_published(spark, base).count() == 5
+    publish_table(spark.range(7), base)
+    assert read_published(spark, base).count() == 7
 
 
 def test_run_select_guard(spark, sf001):

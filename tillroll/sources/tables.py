@@ -7,7 +7,9 @@ calls work for any file-based source Spark has a connector for.
 
 from __future__ import annotations
 
+import os
 import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +40,29 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", format: s
 
 
 _VERSION = re.compile(r"/version=(\d+)/")
+_VERSION_DIR = re.compile(r"^version=(\d+)$")
+
+
+def _local_dir(path: str) -> str | None:
+    if path.startswith("file:"):
+        return path[len("file:"):].replace("///", "/")
+    return None if "://" in path else path
 
 
 def _versions(spark: SparkSession, base: str, format: str) -> list[int]:
+    """Committed versions under ``base``.  A local folder lists only its
+    ``version=N`` entries that hold a commit marker; other file systems fall
+    back to Spark's file listing."""
+    local = _local_dir(base)
+    if local is not None:
+        if not os.path.isdir(local):
+            return []
+        found = []
+        for entry in os.listdir(local):
+            m = _VERSION_DIR.match(entry)
+            if m and os.path.exists(os.path.join(local, entry, "_SUCCESS")):
+                found.append(int(m.group(1)))
+        return sorted(found)
     try:
         files = spark.read.format(format).load(base).inputFiles()
     except Exception:
@@ -52,14 +74,14 @@ def publish_table(df: DataFrame, base: str, format: str = "parquet",
                   partition_by: list[str] | None = None) -> str:
     """Replace a table without a window in which readers see half a table.
 
-    Each run writes a new ``version=N`` folder; Spark commits it only when the
-    whole job succeeds, and readers always take the newest committed version.
-    A failed run therefore leaves the previous version readable.  Older
-    versions stay in place for audit and rollback.
+    Each run writes a new ``version=N`` folder (N is the publish time in
+    microseconds, so versions only grow and never collide with a failed
+    attempt); Spark commits it only when the whole job succeeds, and readers
+    always take the newest committed version.  A failed run therefore leaves
+    the previous version readable.  Older versions stay in place for audit
+    and rollback.
     """
-    spark = df.sparkSession
-    known = _versions(spark, base, format)
-    path = f"{base.rstrip('/')}/version={(known[-1] + 1) if known else 0}"
+    path = f"{base.rstrip('/')}/version={time.time_ns() // 1000}"
     write_table(df, path, "errorifexists", format, partition_by)
     return path
 
