@@ -3,8 +3,9 @@ and scoring requests as they arrive.
 
 Stream jobs read the table folder as a file topic (``<name>*.parquet`` files
 of key/value records), drain what is available and stop; their checkpoints
-and outputs live below the shared folder, keyed by the source files, so
-running a job again resumes where it stopped rather than starting over.
+and outputs live below the shared folder, keyed by the topic (folder and
+name), so running a job again resumes where it stopped and picks up only the
+files added since.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ TRANSACTION_COLUMNS = LINE_FIELDS + ["Hour", "DayOfWeek", "DayName", "Month", "Y
 
 def _topic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The file topic as a stream; ``files_per_batch`` replays it as several
-    micro-batches (in file order) instead of one."""
+    micro-batches (oldest files first) instead of one."""
     ensure_utc(spark)
     options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else None
     return read_message_stream(spark, folder, TOPIC, format="parquet", options=options)
