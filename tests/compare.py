@@ -24,6 +24,8 @@ def duck_rows(folder: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, (bool, int)):
