@@ -217,3 +217,10 @@ def test_windowed_sales_over_several_micro_batches(spark, sf001):
                       & F.col("t.Country").eqNullSafe(F.col("g.Country")), "left")
     assert low.where("g.TransactionCount IS NULL OR g.TransactionCount < t.TransactionCount "
                      "OR g.UniqueCustomers < t.UniqueCustomers").count() == 0
+
+
+def test_windowed_sales_with_rocksdb_state(spark, sf001):
+    default = streams.windowed_country_sales(spark, sf001)
+    rocks = streams.windowed_country_sales(spark, sf001, state_store="rocksdb")
+    assert default.exceptAll(rocks).count() == 0 and rocks.exceptAll(default).count() == 0
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != streams.ROCKSDB_PROVIDER

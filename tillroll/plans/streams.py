@@ -77,16 +77,40 @@ def ingest_message_stream(spark: SparkSession, folder: str, files_per_batch: int
     return spark.read.parquet(f"{place}/transactions").select(*TRANSACTION_COLUMNS)
 
 
-def _windowed(spark: SparkSession, folder: str, job: str, build, files_per_batch: int | None = None) -> DataFrame:
-    place = _place(spark, folder, job)
+# State store that keeps window state on local disk instead of the executor heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _windowed(spark: SparkSession, folder: str, job: str, build, files_per_batch: int | None = None,
+              state_store: str | None = None) -> DataFrame:
+    """Run a windowed aggregate over the topic into an update log.
+
+    ``state_store='rocksdb'`` keeps the per-window state (for exact distinct
+    customers, one set per window and country) in RocksDB rather than on the
+    heap.  The choice is recorded in the query's checkpoint when it is first
+    started; the session setting is restored afterwards.
+    """
+    place = _place(spark, folder, job + ("_rocksdb" if state_store == "rocksdb" else ""))
     lines = parse_messages(_topic_stream(spark, folder, files_per_batch))
-    update_log(build(lines), f"{place}/updates", f"{place}/checkpoint").awaitTermination()
+    previous = spark.conf.get(_PROVIDER_KEY, None)
+    if state_store == "rocksdb":
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        update_log(build(lines), f"{place}/updates", f"{place}/checkpoint").awaitTermination()
+    finally:
+        if state_store == "rocksdb":
+            if previous is None:
+                spark.conf.unset(_PROVIDER_KEY)
+            else:
+                spark.conf.set(_PROVIDER_KEY, previous)
     log = spark.read.parquet(f"{place}/updates")
     return latest_per_key(log, ["window_start", "Country"]).select(*sw.OUTPUT)
 
 
-def windowed_country_sales(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    return _windowed(spark, folder, "windowed", sw.windowed_country_sales, files_per_batch)
+def windowed_country_sales(spark: SparkSession, folder: str, files_per_batch: int | None = None,
+                           state_store: str | None = None) -> DataFrame:
+    return _windowed(spark, folder, "windowed", sw.windowed_country_sales, files_per_batch, state_store)
 
 
 def approx_window_customers(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
