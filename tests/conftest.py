@@ -19,8 +19,8 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.conf.set("tillroll.storage.root", tempfile.mkdtemp(prefix="tillroll-test-"))
     yield session
 
 

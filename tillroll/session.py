@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import getpass
 import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
 _STORAGE_KEY = "spark.checkpoint.dir"
+# Runtime setting that names the storage folder when the cluster names none.
+FALLBACK_KEY = "tillroll.storage.root"
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -19,16 +22,20 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for stored tables, models and checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset
-    (a laptop or a test) does this create a private folder and record it in
-    the session, so later calls agree on the same place.
+    The cluster names it in ``spark.checkpoint.dir`` (a static setting, read
+    here and never changed).  When that is unset, ``tillroll.storage.root``
+    names it; and when that is unset too (a laptop), a per-user folder under
+    the local temporary directory is used and recorded there, so later calls
+    agree.  Like Spark's local warehouse default it persists between runs, so
+    stored models are found again by the next process.
     """
-    root = spark.conf.get(_STORAGE_KEY, None)
+    root = spark.sparkContext.getConf().get(_STORAGE_KEY, None) or spark.conf.get(_STORAGE_KEY, None)
     if not root:
-        root = spark.sparkContext._conf.get(_STORAGE_KEY, None)
+        root = spark.conf.get(FALLBACK_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set(_STORAGE_KEY, root)
+        root = os.path.join(tempfile.gettempdir(), f"tillroll-{getpass.getuser()}")
+        os.makedirs(root, exist_ok=True)
+        spark.conf.set(FALLBACK_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root.rstrip("/")
