@@ -12,6 +12,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -111,7 +112,10 @@ class TokenCounter:
         return total
 
 
-_counters: dict[int, TokenCounter] = {}
+@lru_cache(maxsize=1)
+def counter_for(vocabulary: str) -> TokenCounter:
+    """A worker keeps its counter, and so the words it has counted, between tasks."""
+    return TokenCounter(vocabulary)
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024,
@@ -128,11 +132,9 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024,
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if vocabulary.id not in _counters:  # a worker keeps its counter, and so its pieces, between tasks
-            _counters.clear()
-            _counters[vocabulary.id] = TokenCounter(vocabulary.value)
+        count = counter_for(vocabulary.value)
         for texts in batches:
-            yield texts.map(_counters[vocabulary.id]).astype("int64")
+            yield pd.Series([count(text) for text in texts], dtype="int64")
 
     return (docs.select(F.col(id), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
                         tokens(F.col(text)).alias("n_tokens"))
