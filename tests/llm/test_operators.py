@@ -1,0 +1,177 @@
+"""Each operator against a brute-force version or hand-worked rows, odd rows included."""
+
+import html
+import os
+import random
+import re
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tillroll.llm import (backoff_scores, decontamination, language, licenses, mixing, near_duplicates, page_text,
+                          token_counts, url_filter, vector_search)
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, fp int, leaks string"
+
+
+def docs(spark, *texts, source="a", lang="en"):
+    """Documents with extra columns whose names the operators use themselves."""
+    return spark.createDataFrame([(i, t, lang, source, 0, "x", 1, "y") for i, t in enumerate(texts)], DOCS)
+
+
+def test_token_counts_equal_the_tokenizer(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    reference, draw = tokenizers.Tokenizer.from_file(path), random.Random(3)
+    texts = ["".join(draw.choices("ab'stdré \t\n\r\x0b\x1c\x85 ​漢²Ⅷ😀_-!", k=draw.randrange(50))) for _ in range(300)]
+    texts += ["", "x<|endoftext|> y", "word " * 3000, "a" * 20000]
+    rows = token_counts.count_tokens(docs(spark, *texts, None), path).collect()
+    expected = [len(reference.encode(t, add_special_tokens=False).ids) for t in texts] + [0]
+    assert [r["n_tokens"] for r in sorted(rows)] == expected
+    assert [r["n_bytes"] for r in sorted(rows)] == [len(t.encode()) for t in texts] + [0]
+    assert token_counts.count_tokens(docs(spark, "a").limit(0), path).count() == 0
+
+
+def brute_leaks(texts, items, window):
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    result = []
+    for text in texts:
+        have, hit, names = words(text), set(), set()
+        for item, phrase in items:
+            want = words(phrase)
+            n = min(window, len(want))
+            windows = {tuple(want[i:i + n]) for i in range(len(want) - n + 1)} if n else set()
+            for i in range(len(have)):
+                if n and tuple(have[i:i + n]) in windows:
+                    hit |= set(range(i, i + n))
+                    names.add(str(item))
+        result.append((len(have), len(hit), len(names)))
+    return result
+
+
+@pytest.mark.parametrize("block", [8_000_000, 20])
+def test_leaks_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["A", "b", "c", "é", "x-y"], k=draw.randrange(40))) for _ in range(60)] + [None, "", "..", "a b c d " * 500]
+    items = [(1, "a b c a b"), (2, "b"), (3, None), (4, ""), (5, "c é c"), (6, "a b c a b"), (7, "zz a")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = sorted(decontamination.leak_report(docs(spark, *texts), benchmark, window=4).collect())
+    assert [(r["n_words"], r["n_hit"], r["n_items"]) for r in rows] == brute_leaks(texts, items, 4)
+    clean = decontamination.without_leaks(docs(spark, *texts), benchmark, window=4)
+    assert {r["doc_id"] for r in clean.collect()} == {r["doc_id"] for r in rows if not r["contaminated"]}
+    assert decontamination.leak_report(docs(spark, "a b"), benchmark.limit(0)).first()["n_words"] == 2
+
+
+@pytest.mark.parametrize("compared", [2_000, 1])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, compared):
+    monkeypatch.setattr(near_duplicates, "COMPARED_AT_ONCE", compared)
+    draw = random.Random(7)
+    base = draw.choices([f"w{i}" for i in range(500)], k=400)
+    texts = [None, "", "one", "One", "two words"]
+    for _ in range(80):
+        copy = list(base)
+        copy[draw.randrange(400)] = draw.choice(["new", "words"])
+        texts.append(" ".join(copy if draw.random() < 0.7 else draw.choices(base, k=60)))
+    rows = sorted(near_duplicates.near_duplicates(docs(spark, *texts)).collect())
+    prints, group = [r["fp"] for r in rows], list(range(len(rows)))
+    for _ in rows:
+        for i, a in enumerate(prints):
+            group[i] = min(group[j] for j, b in enumerate(prints) if ((a ^ b) & (1 << 64) - 1).bit_count() <= 2)
+    assert [r["component_id"] for r in rows] == group
+    kept = near_duplicates.one_of_each(docs(spark, *texts).union(docs(spark, *texts)))
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
+
+
+def test_threshold_plan_covers_the_distance():
+    draw = np.random.default_rng(1)
+    bits = draw.integers(0, 2, (300, 64)).astype(float)
+    for distance in (0, 2, 4):
+        masks = [m & (1 << 64) - 1 for m in near_duplicates.part_masks(near_duplicates.plan_parts(300, bits.T @ bits, distance))]
+        for _ in range(200):
+            difference = sum(1 << int(b) for b in draw.choice(64, distance, replace=False))
+            assert any(difference & mask == 0 for mask in masks)
+
+
+def test_mix_meets_targets(spark):
+    draw = random.Random(2)
+    rows = [(i, "w " * draw.randrange(1, 80), draw.choice(["a", "b", "c", "d", None])) for i in range(1500)] + [(9000, None, "b"), (9001, "", "e")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    report = mixing.mix_report(table).collect()
+    assert len(report) == len(rows) and sorted(report) == sorted(mixing.mix_report(table).collect())
+    targets = {r["source_size"]: r["target"] for r in report}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(r["size"] for r in report))
+    for size, target in targets.items():
+        assert target <= 2 * size
+        assert sum(r["taken"] for r in report if r["source_size"] == size) == pytest.approx(target, rel=0.01)
+    assert all(r["taken"] <= 2 * r["size"] for r in report)
+    assert mixing.mix(table).columns == table.columns
+    assert mixing.mix_report(table.limit(0)).count() == 0
+
+
+def test_language_on_held_out_texts(spark):
+    draw = random.Random(4)
+    words = {"en": "the and that with from this they".split(), "de": "der und nicht mit auch eine werden".split(),
+             "fr": "les et que dans pour une être".split()}
+    rows = [(i, " ".join(draw.choices(words[lang], k=15)), lang) for i, lang in enumerate(draw.choices(list(words), k=300))]
+    rows += [(900, None, "en"), (901, "123 ...", "en"), (902, "", None)]
+    found = language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    truth = {i: lang for i, _, lang in rows[:300]}
+    assert all(r["lang_pred"] == truth[r["doc_id"]] for r in found if r["doc_id"] < 300 and r["held_out"])
+    assert {(r["lang_pred"], r["score"]) for r in found if r["doc_id"] >= 900} == {("und", 0.0)}
+    unlabelled = spark.createDataFrame([(1, "the")], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert language.identify(unlabelled).first()["lang_pred"] == "und"
+
+
+def test_vector_search_equals_brute_force(spark):
+    draw = np.random.default_rng(6)
+    vectors = [(int(i), [float(x) for x in draw.normal(size=4).round(1)]) for i in range(300)]
+    odd = [(1000, None), (1001, [None, 1.0, 1.0, 1.0]), (1002, [float("nan")] * 4), (None, [1.0] * 4)]
+    table = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>")
+    scaled = {i: np.floor(np.array(v, np.float32).astype(float) * 1024).astype(int) for i, v in vectors}
+    expected = []
+    for query in range(0, 300, 100):
+        best = sorted((-int(scaled[query] @ v), i) for i, v in scaled.items() if i != query)[:10]
+        expected += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert sorted(map(tuple, vector_search.nearest(table, F.col("vec_id") % 100 == 0).collect())) == expected
+
+
+def test_url_rules_and_models(spark):
+    rules = {"net/": "block", "example.net/en/": "allow"}
+    urls = ["http://A.Net/x", "https://example.net/en/1?q", "http://m.example.net/de/", "http://notnet/x", None, "nothing", "http://example.org/en/2", "http://bad.org/xxx"]
+    urls += [f"http://example.net/en/{i}" for i in range(20)] + [f"http://bad{i}.net/xxx" for i in range(20)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit(1))
+    rows = sorted(url_filter.judge_urls(table, rules).collect())
+    assert [tuple(r)[1:5] for r in rows[:4]][:3] == [("a.net", "/x", "net/", "block"), ("example.net", "/en/1", "example.net/en/", "allow"),
+                                                     ("m.example.net", "/de/", "net/", "block")]
+    assert (rows[3]["rule"], rows[4]["host"], rows[5]["path"]) == (None, "", "")
+    assert (rows[6]["verdict"], rows[7]["verdict"]) == ("allow", "block") and len(rows) == len(urls)
+    assert url_filter.judge_urls(table.limit(0), rules).count() == 0
+
+
+def test_page_text(spark):
+    page = ("<html><nav>Home</nav><script>x='</p>'</script><article class=post><h1>A &amp; B</h1><p>one\n two<br>three<p>{}"
+            "<div class='comments'><div>no</div>no</div></article><footer>f</footer>")
+    plain = "<div>Menu</div><div>News {}</div><div>Imprint</div>"
+    rows = [(1, "http://a/x1", page.format("same")), (2, "http://a/x2", page.format("same")), (3, "http://b/1", plain.format(1)),
+            (4, "http://b/2", plain.format(2)), (5, None, None), (6, "http://c/", html.escape("<p>") + "<p")]
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "A & B\none two three\nsame", 2: "A & B\none two three\nsame", 3: "News 1", 4: "News 2", 5: "", 6: "<p>"}
+
+
+def test_backoff_scores_by_hand(spark):
+    rows = {r["doc_id"]: r for r in backoff_scores.score_documents(docs(spark, "a b", "a b", "a c", None)).collect()}
+    # 6 words; a starts every text, b follows a twice, c is seen once only and backs off to 0.4 * 1/6
+    assert rows[0]["log_score"] == pytest.approx(np.log(3 / 3) + np.log(2 / 3))
+    assert rows[2]["log_score"] == pytest.approx(np.log(0.4 / 6))
+    assert (rows[3]["n_words"], rows[3]["mean_log_score"]) == (0, None)
+
+
+def test_licenses_are_inherited(spark):
+    rows = [(1, "p/LICENSE", "Released under the MIT License."), (2, "p/a/b/x.py", "code"), (3, "p/a/COPYING.txt", "Licensed under CC BY-NC 4.0."),
+            (4, "q/x.py", "text\nLicensed under the Apache License, Version 2.0.\nmore"), (5, "q/y.py", None), (6, None, "code"), (7, "p/z", "")]
+    found = {r["doc_id"]: (r["license"], r["found_in"]) for r in
+             licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {1: ("MIT", "file"), 2: ("CC-BY-NC-4.0", "p/a"), 3: ("CC-BY-NC-4.0", "file"), 4: ("Apache-2.0", "file"),
+                     5: (None, None), 6: (None, None), 7: ("MIT", "p")}

@@ -74,7 +74,7 @@ def _log_ratios(grams: DataFrame) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> DataFrame:
-    """One row, ``threshold``: the score, to two decimals, that best parts allowed from
+    """One row, ``threshold``: the score that best parts allowed from
     blocked examples, both sides counting alike; 0 where either side has none."""
     side = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0))
     steps = (scored.filter("label is not null").groupBy(F.round("score", 2).alias("step"))
@@ -83,8 +83,9 @@ def _threshold(scored: DataFrame) -> DataFrame:
     share = lambda c, over: F.coalesce(F.sum(c).over(over), F.lit(0)) / F.greatest(F.sum(c).over(everything), F.lit(1))
     gain = share("block", below) - share("allow", below)
     both = (F.sum("allow").over(everything) > 0) & (F.sum("block").over(everything) > 0)
-    return (steps.withColumn("gain", F.when(both, gain)).filter("gain is not null")
-            .agg(F.coalesce(F.max_by("step", F.struct("gain", F.col("step"))), F.lit(0.0)).alias("threshold")))
+    cut = (F.col("step") + F.lag("step", 1, 0.0).over(Window.orderBy("step"))) / 2  # halfway to the next lower score
+    return (steps.select("step", cut.alias("cut"), F.when(both, gain).alias("gain")).filter("gain is not null")
+            .agg(F.coalesce(F.max_by("cut", F.struct("gain", "step")), F.lit(0.0)).alias("threshold")))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", url: str = "url") -> DataFrame:
