@@ -12,19 +12,26 @@ path the session can (``parquet.`/path```) and call functions such as
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-_TRAILING_LIMIT = re.compile(r"\blimit\s+\d+\s*$", re.IGNORECASE)
+# Nodes that may stand above a query's own limit in its parsed plan.
+_ABOVE_LIMIT = {"UnresolvedWith", "SubqueryAlias"}
 
 
 class RejectedQuery(ValueError):
     """The text is not a single read-only query."""
 
 
+def _has_own_limit(spark: SparkSession, text: str) -> bool:
+    """Whether the outermost query limits its rows, read from Spark's parsed plan."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
+    while plan.nodeName() in _ABOVE_LIMIT:
+        plan = plan.children().head()
+    return plan.nodeName() in ("GlobalLimit", "LocalLimit", "Offset")
+
+
 def run_select(spark: SparkSession, sql: str, default_limit: int = 20, digits: int = 2) -> DataFrame:
     text = sql.strip().rstrip(";").strip()
     if not text:
@@ -33,7 +40,7 @@ def run_select(spark: SparkSession, sql: str, default_limit: int = 20, digits: i
         df = spark.sql(f"SELECT * FROM (\n{text}\n) AS user_query")
     except Exception as e:
         raise RejectedQuery(f"not a single read-only query: {e}") from e
-    if not _TRAILING_LIMIT.search(text):
+    if not _has_own_limit(spark, text):
         df = df.limit(default_limit)
     rounded = [F.round(F.col(f"`{f.name}`"), digits).alias(f.name)
                if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f"`{f.name}`")

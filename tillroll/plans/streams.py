@@ -20,7 +20,7 @@ from tillroll.plans.common import ledger, table
 from tillroll.plans.models import current_bundle, data_signature, score_requests
 from tillroll.schemas import SCORING_REQUEST
 from tillroll.session import ensure_utc, storage_path
-from tillroll.sources.messages import publish_messages, read_message_stream, read_messages
+from tillroll.sources.messages import publish_messages, read_message_stream, read_messages, table_stream
 from tillroll.sources.tables import table_path
 from tillroll.streaming import windows as sw
 from tillroll.streaming.parse import LINE_FIELDS, parse_messages
@@ -129,7 +129,6 @@ def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score requests as they arrive with the stored bundle (checkpointed append)."""
     bundle = current_bundle(spark, folder)
     place = storage_path(spark, "streams", "scoring", topic_id(folder, "scoring_requests"), bundle.run_id)
-    requests = spark.readStream.schema(SCORING_REQUEST).option("pathGlobFilter", "scoring_requests*.parquet") \
-        .parquet(folder)
+    requests = table_stream(spark.readStream.format("parquet").schema(SCORING_REQUEST), folder, "scoring_requests")
     append_to_table(score_requests(bundle, requests), f"{place}/scores", f"{place}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{place}/scores").select("request_id", "received_at", "predicted_quantity")

@@ -27,6 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str, format: str = "parqu
     return reader.load(table_path(folder, name, suffix))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files, on any file system Spark can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", format: str = "parquet",
                 partition_by: list[str] | None = None) -> str:
     """Write a table.  The default refuses to replace existing data; pass
