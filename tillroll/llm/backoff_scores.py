@@ -1,17 +1,16 @@
 """Language-model scores of documents by stupid backoff over word pairs.
 
-Everything is a join of count tables: the corpus is exploded into pairs of
-neighbouring words, counted by hash partition, and each pair's score is joined back
-to its occurrences and summed per document.
+Documents are hashed into blocks of a bounded amount of text.  Each block counts its own
+words and word pairs, so a frequent pair leaves it as one row, however often it occurs.
+Those count tables are partitioned by the hash of the word or pair and added up over the
+corpus; the totals are joined back to the blocks and summed per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -19,20 +18,43 @@ from xxhash import xxh3_64_intdigest
 BACKOFF = 0.4
 #: A pair seen less often in the whole corpus is unknown: it may occur in the scored text alone.
 KNOWN_PAIR = 2
+#: Bytes of text in a block, on average.
+BLOCK_BYTES = 1 << 24
+
+#: Stands before the first word of a text.
+_START = np.uint64(xxh3_64_intdigest(b" "))
+#: Odd factors that keep a word, a word as a predecessor, and a pair apart.
+_AS_PREDECESSOR, _IN_PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: The key under which the number of all words is counted.
+_ALL_WORDS = np.uint64(0)
+
+
+def _keys(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a text, the 64-bit keys of the word, its predecessor and the pair."""
+    words = np.array([_START, *map(xxh3_64_intdigest, (text or "").lower().encode().split())], np.uint64)
+    before, word = words[:-1], words[1:]
+    return word, before * _AS_PREDECESSOR, before * _IN_PAIR + word
+
+
+def _count_block(docs: pd.DataFrame) -> pd.DataFrame:
+    found = [np.concatenate(_keys(text)) for text in docs["text"]]
+    keys, times = np.unique(np.concatenate(found), return_counts=True)
+    keys, times = np.append(keys, _ALL_WORDS), np.append(times, sum(map(len, found)) // 3)
+    return pd.DataFrame({"block": docs["block"].iloc[0], "key": keys.view(np.int64), "n": times})
 
 
-def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text's neighbouring words as hashes, with how often they occur in it; 0 stands before the first word."""
-    for batch in batches:
-        for start in range(0, len(batch), 500):
-            parts = []
-            for id, text in zip(batch["id"].iloc[start:start + 500], batch["text"].iloc[start:start + 500]):
-                words = np.array([0, *map(xxh3_64_intdigest, (text or "").lower().encode().split())], np.uint64).view(np.int64)
-                if len(words) > 1:
-                    pairs, times = np.unique(np.stack([words[:-1], words[1:]], axis=1), axis=0, return_counts=True)
-                    parts.append(pd.DataFrame({"id": id, "before": pairs[:, 0], "word": pairs[:, 1], "n": times}))
-            if parts:
-                yield pd.concat(parts)
+def _score_block(docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+    keys, order = np.unique(totals["key"].to_numpy(np.int64).view(np.uint64), return_index=True)
+    logs = np.log(np.maximum(totals["total"].to_numpy(np.float64)[order], 1))
+    all_words = logs[np.searchsorted(keys, _ALL_WORDS)]
+    known_from = np.log(KNOWN_PAIR) - 1e-9
+    scores = []
+    for text in docs["text"]:
+        word, before, pair = (logs[np.searchsorted(keys, part)] for part in _keys(text))
+        score = np.where(pair >= known_from, pair - before, np.log(BACKOFF) + word - all_words)
+        scores.append((len(score), float(score.sum())))
+    n, log = zip(*scores) if scores else ((), ())
+    return pd.DataFrame({"id": docs["id"], "n": n, "log": log})
 
 
 def score_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -44,20 +66,15 @@ def score_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     words, with a null mean.
     """
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    # One exchange serves both the counts and the join of the counts to the occurrences.
-    pairs = rows.mapInPandas(_pairs, "id long, before long, word long, n long").repartition("before", "word")
-    counts = pairs.groupBy("before", "word").agg(F.sum("n").alias("pair_n"))
-    words = counts.groupBy("word").agg(F.sum("pair_n").alias("word_n"))
-    predecessors = counts.groupBy("before").agg(F.sum("pair_n").alias("before_n"))
-    total = words.agg(F.sum("word_n")).scalar()
-    known = (counts.filter(F.col("pair_n") >= KNOWN_PAIR).join(predecessors, "before")
-             .select("before", "word", F.log(F.col("pair_n") / F.col("before_n")).alias("known")))
-    scored = pairs.join(known, ["before", "word"], "left")
-    found = scored.filter("known IS NOT NULL").groupBy("id").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("known")).alias("log"))
-    single = words.select("word", F.log(F.lit(BACKOFF) * F.col("word_n") / total).alias("single"))
-    backed_off = (scored.filter("known IS NULL").join(single, "word").groupBy("id")
-                  .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("single")).alias("log")))
-    sums = found.union(backed_off).union(rows.select("id", F.lit(0).cast("long"), F.lit(0.0)))
-    return (sums.groupBy("id").agg(F.sum("n").alias("n_words"), F.sum("log").alias("log_score"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    # Both the counting and the scoring read this one exchange of the texts.
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
+    counts = rows.groupBy("block").applyInPandas(_count_block, "block long, key long, n long")
+    # A key has at most one row per block here, so no group of this window is large.
+    totals = counts.select("block", "key", F.sum("n").over(Window.partitionBy("key")).alias("total"))
+    scores = (rows.groupBy("block").cogroup(totals.groupBy("block"))
+              .applyInPandas(_score_block, "id long, n long, log double"))
+    return (scores.groupBy("id").agg(F.sum("n").alias("n_words"), F.sum("log").alias("log_score"))
             .select(F.col("id").alias(id), "n_words", "log_score",
                     F.expr("try_divide(log_score, n_words)").alias("mean_log_score")))
