@@ -4,6 +4,7 @@ import html
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -168,6 +169,21 @@ def test_backoff_scores_by_hand(spark):
     assert (rows[3]["n_words"], rows[3]["mean_log_score"]) == (0, None)
 
 
+def test_backoff_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randrange(30))) for _ in range(200)] + ["", None, " \n", "once only", "é " * 5000]
+    words = [["<s>", *(t or "").split()] for t in texts]
+    single, pairs = Counter(w for ws in words if len(ws) > 1 for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
+    total = sum(pairs.values())
+    expected = [sum(np.log(pairs[p] / single[p[0]] if pairs[p] > 1 else 0.4 * single[p[1]] / total) for p in zip(ws, ws[1:])) for ws in words]
+    for size in (backoff_scores.BLOCK_BYTES, 500):
+        monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", size)
+        rows = sorted(backoff_scores.score_documents(docs(spark, *texts)).collect())
+        assert [r["log_score"] for r in rows] == pytest.approx(expected)
+        assert [r["n_words"] for r in rows] == [len(ws) - 1 for ws in words]
+    assert backoff_scores.score_documents(docs(spark, "a").limit(0)).count() == 0
+
+
 def test_licenses_are_inherited(spark):
     rows = [(1, "p/LICENSE", "Released under the MIT License."), (2, "p/a/b/x.py", "code"), (3, "p/a/COPYING.txt", "Licensed under CC BY-NC 4.0."),
             (4, "q/x.py", "text\nLicensed under the Apache License, Version 2.0.\nmore"), (5, "q/y.py", None), (6, None, "code"), (7, "p/z", "")]

@@ -18,43 +18,48 @@ from xxhash import xxh3_64_intdigest
 BACKOFF = 0.4
 #: A pair seen less often in the whole corpus is unknown: it may occur in the scored text alone.
 KNOWN_PAIR = 2
-#: Bytes of text in a block, on average.
-BLOCK_BYTES = 1 << 24
+#: Bytes of text in a block, on average.  The larger a block, the fewer pairs recur between blocks.
+BLOCK_BYTES = 1 << 25
 
 #: Stands before the first word of a text.
 _START = np.uint64(xxh3_64_intdigest(b" "))
-#: Odd factors that keep a word, a word as a predecessor, and a pair apart.
-_AS_PREDECESSOR, _IN_PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: An odd factor that makes a pair's key depend on the order of its words.
+_BEFORE = np.uint64(0xC2B2AE3D27D4EB4F)
 #: The key under which the number of all words is counted.
 _ALL_WORDS = np.uint64(0)
 
 
-def _keys(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of a text, the 64-bit keys of the word, its predecessor and the pair."""
-    words = np.array([_START, *map(xxh3_64_intdigest, (text or "").lower().encode().split())], np.uint64)
-    before, word = words[:-1], words[1:]
-    return word, before * _AS_PREDECESSOR, before * _IN_PAIR + word
+def _keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys of a text's words, with the start before them, and of its pairs; none without words."""
+    words = [xxh3_64_intdigest(word) for word in (text or "").lower().encode().split()]
+    words = np.array([_START, *words] if words else [], np.uint64)
+    return words, words[:-1] * _BEFORE + words[1:]
 
 
 def _count_block(docs: pd.DataFrame) -> pd.DataFrame:
-    found = [np.concatenate(_keys(text)) for text in docs["text"]]
-    keys, times = np.unique(np.concatenate(found), return_counts=True)
-    keys, times = np.append(keys, _ALL_WORDS), np.append(times, sum(map(len, found)) // 3)
+    words, pairs = zip(*map(_keys, docs["text"]))
+    keys, times = np.unique(np.concatenate(words + pairs), return_counts=True)
+    keys, times = np.append(keys, _ALL_WORDS), np.append(times, sum(map(len, pairs)))
     return pd.DataFrame({"block": docs["block"].iloc[0], "key": keys.view(np.int64), "n": times})
 
 
 def _score_block(docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-    keys, order = np.unique(totals["key"].to_numpy(np.int64).view(np.uint64), return_index=True)
-    logs = np.log(np.maximum(totals["total"].to_numpy(np.float64)[order], 1))
-    all_words = logs[np.searchsorted(keys, _ALL_WORDS)]
-    known_from = np.log(KNOWN_PAIR) - 1e-9
+    keys = totals["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    keys = np.append(keys[order], np.iinfo(np.uint64).max)
+    counts = np.append(totals["total"].to_numpy(np.int64)[order], 1)
+
+    def count(wanted):
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, counts[at], 1)  # what isn't listed occurs once
+
+    all_words = count(_ALL_WORDS)
     scores = []
     for text in docs["text"]:
-        word, before, pair = (logs[np.searchsorted(keys, part)] for part in _keys(text))
-        score = np.where(pair >= known_from, pair - before, np.log(BACKOFF) + word - all_words)
-        scores.append((len(score), float(score.sum())))
-    n, log = zip(*scores) if scores else ((), ())
-    return pd.DataFrame({"id": docs["id"], "n": n, "log": log})
+        words, pairs = map(count, _keys(text))
+        shares = np.where(pairs >= KNOWN_PAIR, pairs / words[:-1], BACKOFF * words[1:] / all_words)
+        scores.append((len(pairs), np.log(shares).sum()))
+    return pd.DataFrame(scores, columns=["n", "log"]).assign(id=docs["id"].array)[["id", "n", "log"]]
 
 
 def score_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,7 +77,7 @@ def score_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
     counts = rows.groupBy("block").applyInPandas(_count_block, "block long, key long, n long")
     # A key has at most one row per block here, so no group of this window is large.
-    totals = counts.select("block", "key", F.sum("n").over(Window.partitionBy("key")).alias("total"))
+    totals = counts.select("block", "key", F.sum("n").over(Window.partitionBy("key")).alias("total")).filter("total > 1")
     scores = (rows.groupBy("block").cogroup(totals.groupBy("block"))
               .applyInPandas(_score_block, "id long, n long, log double"))
     return (scores.groupBy("id").agg(F.sum("n").alias("n_words"), F.sum("log").alias("log_score"))
