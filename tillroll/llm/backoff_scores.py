@@ -1,16 +1,16 @@
 """Language-model scores of documents by stupid backoff over word pairs.
 
 Documents are hashed into blocks of a bounded amount of text.  Each block counts its own
-words and word pairs, so a frequent pair leaves it as one row, however often it occurs.
-Those count tables are partitioned by the hash of the word or pair and added up over the
-corpus; the totals are joined back to the blocks and summed per document.
+words and word pairs, so a frequent pair leaves it once, however often it occurs.  Those
+count tables are partitioned by the hash of the word or pair and added up over the corpus;
+the totals are joined back to the blocks and summed per document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,18 +36,42 @@ def _keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return words, words[:-1] * _BEFORE + words[1:]
 
 
-def _count_block(docs: pd.DataFrame) -> pd.DataFrame:
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all their first bytes before all their second ones: the high bytes then compress to little."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: pd.Series, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(part, np.uint8).reshape(8, -1).T.copy().view(kind)[:, 0] for part in packed]
+
+
+def _count_block(docs: pd.DataFrame, ranges: int) -> pd.DataFrame:
+    """The count table of a block, cut into as many equal ranges of keys."""
     words, pairs = zip(*map(_keys, docs["text"]))
     keys, times = np.unique(np.concatenate(words + pairs), return_counts=True)
-    keys, times = np.append(keys, _ALL_WORDS), np.append(times, sum(map(len, pairs)))
-    return pd.DataFrame({"block": docs["block"].iloc[0], "key": keys.view(np.int64), "n": times})
+    keys, times = np.insert(keys, 0, _ALL_WORDS), np.insert(times, 0, sum(map(len, pairs)))
+    part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    found, starts = np.unique(part, return_index=True)
+    return pd.DataFrame({"part": found.astype(np.int64), "block": docs["block"].iloc[0],
+                         "keys": map(_pack, np.split(keys, starts[1:])), "counts": map(_pack, np.split(times, starts[1:]))})
+
+
+def _add_up(tables: pd.DataFrame) -> pd.DataFrame:
+    """One range of keys: for each block, its keys that occur more than once in the corpus, and how often."""
+    keys, times = _unpack(tables["keys"], np.uint64), _unpack(tables["counts"], np.int64)
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, at, np.concatenate(times))
+    totals = np.split(totals[at], np.cumsum([len(part) for part in keys])[:-1])
+    return pd.DataFrame({"block": tables["block"], "keys": [_pack(k[n > 1]) for k, n in zip(keys, totals)],
+                         "counts": [_pack(n[n > 1]) for n in totals]})
 
 
 def _score_block(docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-    keys = totals["key"].to_numpy(np.int64).view(np.uint64)
+    keys = np.concatenate(_unpack(totals["keys"], np.uint64))
     order = np.argsort(keys)
     keys = np.append(keys[order], np.iinfo(np.uint64).max)
-    counts = np.append(totals["total"].to_numpy(np.int64)[order], 1)
+    counts = np.append(np.concatenate(_unpack(totals["counts"], np.int64))[order], 1)
 
     def count(wanted):
         at = np.searchsorted(keys, wanted)
@@ -75,9 +99,10 @@ def score_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     blocks = size // BLOCK_BYTES + 1
     # Both the counting and the scoring read this one exchange of the texts.
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
-    counts = rows.groupBy("block").applyInPandas(_count_block, "block long, key long, n long")
-    # A key has at most one row per block here, so no group of this window is large.
-    totals = counts.select("block", "key", F.sum("n").over(Window.partitionBy("key")).alias("total")).filter("total > 1")
+    # A block has a row for each range it has keys in: never more rows than keys, however many the ranges.
+    counts = rows.groupBy("block").applyInPandas(lambda block: _count_block(block, blocks),
+                                                 "part long, block long, keys binary, counts binary")
+    totals = counts.groupBy("part").applyInPandas(_add_up, "block long, keys binary, counts binary")
     scores = (rows.groupBy("block").cogroup(totals.groupBy("block"))
               .applyInPandas(_score_block, "id long, n long, log double"))
     return (scores.groupBy("id").agg(F.sum("n").alias("n_words"), F.sum("log").alias("log_score"))
