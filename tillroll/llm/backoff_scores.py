@@ -19,7 +19,9 @@ BACKOFF = 0.4
 #: A pair seen less often in the whole corpus is unknown: it may occur in the scored text alone.
 KNOWN_PAIR = 2
 #: Bytes of text in a block, on average.  The larger a block, the fewer pairs recur between blocks.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 24 << 20
+#: Ranges of keys for each block there is, so that adding up a range takes far less memory than a block.
+RANGES_PER_BLOCK = 8
 
 #: Stands before the first word of a text.
 _START = np.uint64(xxh3_64_intdigest(b" "))
@@ -46,7 +48,7 @@ def _unpack(packed: pd.Series, kind: type) -> list[np.ndarray]:
 
 
 def _count_block(docs: pd.DataFrame, ranges: int) -> pd.DataFrame:
-    """The count table of a block, cut into as many equal ranges of keys."""
+    """The count table of a block, cut into equal ranges of keys."""
     words, pairs = zip(*map(_keys, docs["text"]))
     keys, times = np.unique(np.concatenate(words + pairs), return_counts=True)
     keys, times = np.insert(keys, 0, _ALL_WORDS), np.insert(times, 0, sum(map(len, pairs)))
@@ -100,7 +102,7 @@ def score_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     # Both the counting and the scoring read this one exchange of the texts.
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
     # A block has a row for each range it has keys in: never more rows than keys, however many the ranges.
-    counts = rows.groupBy("block").applyInPandas(lambda block: _count_block(block, blocks),
+    counts = rows.groupBy("block").applyInPandas(lambda block: _count_block(block, blocks * RANGES_PER_BLOCK),
                                                  "part long, block long, keys binary, counts binary")
     totals = counts.groupBy("part").applyInPandas(_add_up, "block long, keys binary, counts binary")
     scores = (rows.groupBy("block").cogroup(totals.groupBy("block"))
