@@ -148,6 +148,24 @@ def test_assemble_features_zero_fills(spark):
     assert mdl.assemble_features(df, how="drop").count() == 1
 
 
+def test_models_do_not_depend_on_how_rows_arrive(spark, sf0001):
+    small = {"RandomForest": {"numTrees": 3, "maxDepth": 3}}
+    rows = mdl.fit_encoders(f := models.split_features(spark, sf0001).cache()).transform(f)
+    a, b = (mdl.fit_models(rows.repartition(n), ["RandomForest"], small)["RandomForest"] for n in (3, 13))
+    both = mdl.predict(b, mdl.predict(a, rows, "a"), "b")
+    assert both.where(F.abs(F.col("a") - F.col("b")) > 1e-6).count() == 0
+    f.unpersist()
+
+
+def test_scoring_keeps_the_model_when_the_table_grows(spark, sf0001, tmp_path, monkeypatch):
+    ledger = spark.read.parquet(f"{sf0001}/ledger_lines.parquet")
+    ledger.write.parquet(f"{tmp_path}/ledger_lines.parquet")
+    models.current_bundle(spark, sf0001).save(spark, models.model_base(spark, str(tmp_path)))
+    ledger.limit(5).write.mode("append").parquet(f"{tmp_path}/ledger_lines.parquet")
+    monkeypatch.setattr(models, "train", lambda *_: pytest.fail("scoring trained a model"))
+    assert models.current_bundle(spark, str(tmp_path)).run_id == models.current_bundle(spark, sf0001).run_id
+
+
 def test_model_info_row(spark, sf0001):
     info = models.current_bundle(spark, sf0001).model_info(spark).first()
     assert info.Target == "TotalQuantity" and info.NumFeatures == 10 and info.ModelName in mdl.MODEL_NAMES

@@ -75,21 +75,6 @@ def fit_encoders(features: DataFrame) -> PipelineModel:
 
 # ---------------------------------------------------------------- splits
 
-# Largest table (rows) broadcast to every task by ``join_small``.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a table expected to be small: broadcast it when a count confirms it
-    has at most ``max_rows`` rows, otherwise fall back to a shuffle join.  The
-    small side is cached so the count does not compute it twice."""
-    small = small.cache()
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 DAY_ORDER = ["Year", "WeekOfYear", "DayOfWeek", "Month"]
 
 
@@ -100,13 +85,12 @@ def time_split(features: DataFrame, train: float = 0.8, day_order=DAY_ORDER) ->
     Rows are counted per day key (one row per trading day, a small table),
     running totals of those counts give each day's first position, and rows
     are numbered only within their own day.  No step sorts the whole table.
-    The per-day table grows with the calendar, not the data; it is broadcast
-    when its checked size allows (see ``join_small``).
+    The per-day table grows with the calendar, not the data; Spark chooses how to
+    join it by its size.
     """
     frac = Fraction(train).limit_denominator(1_000_000)
     days = list(day_order)
-    # One row per day key, computed once and shared by the offsets and the total.
-    counts = features.groupBy(*days).agg(F.count(F.lit(1)).alias("_n")).cache()
+    counts = features.groupBy(*days).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(*days).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     total = counts.agg(F.sum("_n")).scalar()
@@ -114,7 +98,7 @@ def time_split(features: DataFrame, train: float = 0.8, day_order=DAY_ORDER) ->
     cutoff = F.floor((total.cast("bigint") * F.lit(frac.numerator)).cast("decimal(38,0)") / F.lit(frac.denominator))
     within = Window.partitionBy(*days).orderBy(F.asc_nulls_last("StockCode"), F.asc_nulls_last("Country"))
     pos = F.col("_start") + F.row_number().over(within) - 1
-    labelled = join_small(features, offsets.drop("_n"), days).withColumn(
+    labelled = features.join(offsets.drop("_n"), days).withColumn(
         "Split", F.when(pos < cutoff, F.lit("train")).otherwise(F.lit("test")))
     return labelled.drop("_start")
 
@@ -169,30 +153,22 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col(TARGET).cast("double"))
 
 
-# Training rows per partition: enough work per task that tree levels are not
-# dominated by scheduling, few enough that a task's rows fit in memory.
-ROWS_PER_PARTITION = 250_000
-
-
-def training_partitions(rows: int, parallelism: int) -> int:
-    """At least one partition per core, and more once partitions would pass
-    ``ROWS_PER_PARTITION`` rows."""
-    return max(1, parallelism, -(-rows // ROWS_PER_PARTITION))
+# Training rows per partition, and the fewest partitions.  Neither depends on the
+# cluster: trees sample their rows by partition, so another number gives other trees.
+ROWS_PER_PARTITION, MIN_PARTITIONS = 250_000, 8
 
 
 def fit_models(train: DataFrame, names=MODEL_NAMES, params: dict | None = None) -> dict[str, PipelineModel]:
     """Fit the named models on encoded training rows.
 
-    The rows are spread over ``training_partitions`` partitions and persisted
-    while the trees iterate.  The models are independent, so they are fitted
-    concurrently: Spark interleaves their jobs, which keeps the cores busy
-    while boosting rounds wait on their many small stages.
+    The rows are dealt to partitions by their key and sorted there, so the same rows
+    and seed give the same models on any cluster, and persisted while the trees
+    iterate.  The models are independent, so they are fitted concurrently: Spark
+    interleaves their jobs, which keeps the cores busy while boosting rounds wait
+    on their many small stages.
     """
-    rows = train.count()
-    spark = train.sparkSession
-    target = training_partitions(rows, spark.sparkContext.defaultParallelism)
-    current = train.rdd.getNumPartitions()
-    spread = train.repartition(target) if target > current else train.coalesce(target)
+    partitions = max(MIN_PARTITIONS, -(-train.count() // ROWS_PER_PARTITION))
+    spread = train.repartition(partitions, *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
     data = with_label(spread).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data.count()

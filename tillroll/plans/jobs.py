@@ -22,13 +22,13 @@ from tillroll.operators import windows as win
 from tillroll.operators.adhoc import run_select as run_select_sql
 from tillroll.operators.prepare import scale_up, with_calendar
 from tillroll.plans.common import LEDGER_TABLE, ledger
-from tillroll.plans.models import data_signature, train
+from tillroll.plans.models import table_key, train
 from tillroll.session import storage_path
 from tillroll.sources.tables import publish_table, read_published, register_views
 
 
 def _reports_place(spark: SparkSession, folder: str) -> str:
-    return storage_path(spark, "reports", data_signature(spark, folder))
+    return storage_path(spark, "reports", table_key(spark, folder))
 
 
 def batch_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,15 +104,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def _run_reports_place(spark: SparkSession) -> str:
-    return storage_path(spark, "scheduled_runs")
+def _run_reports_place(spark: SparkSession, folder: str) -> str:
+    return storage_path(spark, "scheduled_runs", table_key(spark, folder))
 
 
 def scheduled_run(spark: SparkSession, folder: str, min_rows_warn: int = 100_000, min_rows: int = 500_000,
                   as_of: str = "2024-12-10 00:00:00") -> DataFrame:
     """Quality gate, batch reports, marts and features, training and the model gate,
     then a one-row run report; returns one row per step with its outcome."""
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     run_id = started.strftime("%Y%m%dT%H%M%S%f")
     steps = []
 
@@ -129,7 +129,7 @@ def scheduled_run(spark: SparkSession, folder: str, min_rows_warn: int = 100_000
     feature_count = step("count_features", lambda: features.count())
     bundle = step("train_models", lambda: train(spark, folder))
     metrics = spark.read.parquet(
-        f"{storage_path(spark, 'models', data_signature(spark, folder))}/runs/{bundle.run_id}/metrics")
+        f"{storage_path(spark, 'models', table_key(spark, folder))}/runs/{bundle.run_id}/metrics")
     best = step("validate_model", lambda: mdl.validate_model(metrics.where("IsBest")).first())
     records = next(r.Observed for r in gate if r.Check == "min_rows_warn")
     score = next(r.Observed for r in gate if r.Check == "score")
@@ -138,17 +138,17 @@ def scheduled_run(spark: SparkSession, folder: str, min_rows_warn: int = 100_000
           if best["R2"] is not None else None, "passed" if best["Passed"] else "failed")],
         "RunId string, StartedAt timestamp, Records bigint, QualityScore double, FeatureCount bigint, "
         "BestModel string, R2 double, ValidationStatus string")
-    report.write.mode("append").parquet(f"{_run_reports_place(spark)}/reports")
+    report.write.mode("append").parquet(f"{_run_reports_place(spark, folder)}/reports")
     log = spark.createDataFrame([(run_id, i + 1, n, s, sec) for i, (n, s, sec) in enumerate(steps)],
                                 "RunId string, StepNo int, Step string, Status string, Seconds double")
-    log.write.mode("append").parquet(f"{_run_reports_place(spark)}/steps")
-    return read_log(spark, f"{_run_reports_place(spark)}/steps").where(F.col("RunId") == run_id) \
+    log.write.mode("append").parquet(f"{_run_reports_place(spark, folder)}/steps")
+    return read_log(spark, f"{_run_reports_place(spark, folder)}/steps").where(F.col("RunId") == run_id) \
         .orderBy("StepNo")
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-row summary of the newest scheduled run (running one if there is none)."""
-    place = f"{_run_reports_place(spark)}/reports"
+    """The one-row summary of the newest scheduled run over this table (running one if there is none)."""
+    place = f"{_run_reports_place(spark, folder)}/reports"
     try:
         reports = read_log(spark, place)
         if reports.isEmpty():

@@ -4,15 +4,14 @@
 features of a table folder and stores, below the shared folder, a bundle
 (encoders, scorers, metadata), the held-out predictions, the metrics and one
 run-log record per model.  Every other model job loads the newest stored
-bundle for the same input data (keyed by the table folder and its files) and
-trains only if there is none, so scoring never refits.
+bundle of the same table and trains only if there is none, so scoring never
+refits, however the table grows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,22 +24,16 @@ from tillroll.operators.features import demand_features
 from tillroll.plans.common import LEDGER_TABLE, ledger, table
 from tillroll.schemas import FEATURE_KEY, FEATURES, TARGET
 from tillroll.session import storage_path
-from tillroll.sources.tables import table_path
+from tillroll.sources.tables import qualified_path, table_path
 
 
-def data_signature(spark: SparkSession, folder: str, name: str = LEDGER_TABLE) -> str:
-    """Short digest of a table's files (paths, and sizes and times when local)."""
-    files = sorted(spark.read.parquet(table_path(folder, name)).inputFiles())
-    parts = []
-    for f in files:
-        local = f[len("file:"):] if f.startswith("file:") else None
-        stat = os.stat(local) if local and os.path.exists(local) else None
-        parts.append(f"{f}|{stat.st_size if stat else ''}|{stat.st_mtime_ns if stat else ''}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+def table_key(spark: SparkSession, folder: str, name: str = LEDGER_TABLE) -> str:
+    """Short digest of where a table lies; it stays the same as the table grows."""
+    return hashlib.sha256(qualified_path(spark, table_path(folder, name)).encode()).hexdigest()[:16]
 
 
 def model_base(spark: SparkSession, folder: str) -> str:
-    return storage_path(spark, "models", data_signature(spark, folder))
+    return storage_path(spark, "models", table_key(spark, folder))
 
 
 def run_log_path(spark: SparkSession) -> str:
@@ -70,7 +63,7 @@ def train(spark: SparkSession, folder: str, params: dict | None = None,
     encoded = encoders.transform(feats)
     train_rows = encoded.where(F.col("Split") == "train")
     models = mdl.fit_models(train_rows, params=params)
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    trained_at = dt.datetime.now(dt.timezone.utc)
 
     preds = encoded.where(F.col("Split") == "test")
     for name, model in models.items():
@@ -103,7 +96,7 @@ def train(spark: SparkSession, folder: str, params: dict | None = None,
 
 
 def current_bundle(spark: SparkSession, folder: str) -> mdl.Bundle:
-    """The newest stored bundle for this data; trains one if none exists."""
+    """The newest stored bundle for this table; trains one if none exists."""
     base = model_base(spark, folder)
     try:
         return mdl.Bundle.load(spark, base)

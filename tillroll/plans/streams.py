@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.prepare import clean_ingested, with_calendar
 from tillroll.plans.common import ledger, table
-from tillroll.plans.models import current_bundle, data_signature, score_requests
+from tillroll.plans.models import current_bundle, score_requests, table_key
 from tillroll.schemas import SCORING_REQUEST
 from tillroll.session import ensure_utc, storage_path
 from tillroll.sources.messages import publish_messages, read_message_stream, read_messages, table_stream
@@ -56,7 +56,7 @@ def parse_line_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_line_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish stored transactions as gzip JSON-lines messages; returns what was written."""
-    target = storage_path(spark, "topics", data_signature(spark, folder), TOPIC, uuid.uuid4().hex)
+    target = storage_path(spark, "topics", table_key(spark, folder), TOPIC, uuid.uuid4().hex)
     publish_messages(ledger(spark, folder), target, format="json", compression="gzip")
     return spark.read.schema("key string, value string").json(target)
 

@@ -9,8 +9,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _STORAGE_KEY = "spark.checkpoint.dir"
-# Runtime setting that names the storage folder when the cluster names none.
-FALLBACK_KEY = "tillroll.storage.root"
+# Runtime setting that names the storage folder, before the cluster's own.
+ROOT_KEY = "tillroll.storage.root"
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -22,20 +22,20 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for stored tables, models and checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir`` (a static setting, read
-    here and never changed).  When that is unset, ``tillroll.storage.root``
-    names it; and when that is unset too (a laptop), a per-user folder under
-    the local temporary directory is used and recorded there, so later calls
-    agree.  Like Spark's local warehouse default it persists between runs, so
-    stored models are found again by the next process.
+    ``tillroll.storage.root`` names it where it is set, else ``spark.checkpoint.dir``
+    (a static setting of the cluster, read here and never changed).  Where both are
+    unset, a local session uses a per-user folder under the local temporary directory
+    and records it, so later calls agree; it persists, so stored models are found again
+    by the next process.  On a cluster executors don't share such a folder: that raises.
     """
-    root = spark.sparkContext.getConf().get(_STORAGE_KEY, None) or spark.conf.get(_STORAGE_KEY, None)
-    if not root:
-        root = spark.conf.get(FALLBACK_KEY, None)
+    root = (spark.conf.get(ROOT_KEY, None) or spark.sparkContext.getConf().get(_STORAGE_KEY, None)
+            or spark.conf.get(_STORAGE_KEY, None))
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_STORAGE_KEY} or {ROOT_KEY} to a folder that all executors share")
         root = os.path.join(tempfile.gettempdir(), f"tillroll-{getpass.getuser()}")
         os.makedirs(root, exist_ok=True)
-        spark.conf.set(FALLBACK_KEY, root)
+        spark.conf.set(ROOT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root.rstrip("/")

@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, folder: str, name: str, format: str = "parqu
     return reader.load(table_path(folder, name, suffix))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and, if it was relative, the working folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(target).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a table is a folder of part files, on any file system Spark can read."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
