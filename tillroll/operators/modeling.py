@@ -29,6 +29,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tillroll.functions.money import round2
 from tillroll.operators.estimates import regression_metrics
+from tillroll.operators.ranks import number_labels
 from tillroll.operators.reports import top_n
 from tillroll.schemas import FEATURE_KEY, FEATURES, TARGET
 
@@ -54,8 +55,7 @@ def encode_labels(features: DataFrame) -> DataFrame:
     out = None
     for col in LABEL_COLUMNS:
         labels = features.select(F.col(col).alias("Label")).where(F.col("Label").isNotNull()).distinct()
-        indexed = labels.select(F.lit(col).alias("Column"), "Label",
-                                (F.row_number().over(Window.orderBy("Label")) - 1).cast("int").alias("Index"))
+        indexed = number_labels(labels, "Label", "Index").select(F.lit(col).alias("Column"), "Label", "Index")
         if col == "Country":
             count = labels.agg(F.count(F.lit(1)).cast("int")).scalar()
             null_row = features.sparkSession.range(1).select(
