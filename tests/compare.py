@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["ledger_lines", "invoice_lines", "line_messages", "request_log", "metric_samples",
-          "scoring_requests", "demand_scenarios"]
+          "scoring_requests", "demand_scenarios", "stock_receipts"]
 
 
 def duck_rows(folder: str, sql: str):

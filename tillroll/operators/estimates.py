@@ -128,3 +128,22 @@ def prediction_sample(scored: DataFrame, n: int = 2000, seed: int = 42, key=FEAT
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
     return top_n(scored.withColumn("_h", h), n, F.asc("_h"), *[F.asc_nulls_last(c) for c in key]).drop("_h")
+
+
+def error_report(predictions: DataFrame, models: dict[str, str], actual: str = "TotalQuantity") -> DataFrame:
+    """Errors of each model overall, by country and by week, in one pass.
+
+    ``models`` names the prediction column of each model; ``BestModel`` holds the name of the best one.
+    """
+    scores = F.array(*[F.struct(F.lit(m).alias("Model"), F.col(c).cast("double").alias("p")) for m, c in models.items()])
+    long = predictions.select("Country", week_label("Year", "WeekOfYear").alias("Week"), F.col(actual).alias("_a"),
+                              (F.col("BestModel")).alias("_best"), F.explode(scores).alias("_s")) \
+        .select("*", "_s.Model", "_s.p", (F.col("_a") - F.col("_s.p")).alias("_e"))
+    country, week = F.grouping("Country") == 0, F.grouping("Week") == 0
+    return long.groupingSets([["Model"], ["Model", "Country"], ["Model", "Week"]], "Model", "Country", "Week").agg(
+        F.when(country, "country").when(week, "week").otherwise("all").alias("Report"),
+        F.count(F.lit(1)).alias("Count"), F.sum("_a").alias("Actual"), F.sum("p").alias("Predicted"),
+        F.avg(F.abs("_e")).alias("MAE"), F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("RMSE"),
+        F.stddev_pop("_e").alias("StdResidual"), F.max(F.col("_best") == F.col("Model")).alias("IsBest")) \
+        .select("Model", "Report", F.coalesce("Country", "Week").alias("Item"), "Count", "Actual", "Predicted", "MAE",
+                "RMSE", "StdResidual", "IsBest")

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import dashboard
 from tillroll.operators import features as feat
 from tillroll.operators import modeling as mdl
 from tillroll.operators import quality as q
@@ -62,6 +63,13 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, f"{place}/features")
 
 
+def dashboard_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored dashboard table, which holds every panel for every filter; returns it."""
+    place = f"{_reports_place(spark, folder)}/dashboard"
+    publish_table(dashboard.dashboard_slices(ledger(spark, folder)), place)
+    return read_published(spark, place)
+
+
 def lag_feature_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily product-country lag features plus country, daily and monthly summaries;
     returns the lag features."""

@@ -13,18 +13,20 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import modeling as mdl
-from tillroll.operators.estimates import with_scenario_defaults
+from tillroll.operators import drift
+from tillroll.operators.estimates import error_report, residual_histogram, with_scenario_defaults
 from tillroll.operators.features import demand_features
 from tillroll.plans.common import LEDGER_TABLE, ledger, table
 from tillroll.schemas import FEATURE_KEY, FEATURES, TARGET
 from tillroll.session import storage_path
-from tillroll.sources.tables import qualified_path, table_path
+from tillroll.sources.tables import publish_table, qualified_path, table_path
 
 
 def table_key(spark: SparkSession, folder: str, name: str = LEDGER_TABLE) -> str:
@@ -165,6 +167,30 @@ def accuracy_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.accuracy_by_country(store_predictions(spark, folder), n=10)
 
 
+def model_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the trained models overall, by country and by week; stores their residual histograms."""
+    scored = store_predictions(spark, folder)
+    histograms = [residual_histogram(scored, actual=TARGET, predicted=column).withColumn("Model", F.lit(name))
+                  for name, column in mdl.PREDICTION_COLUMNS.items()]
+    publish_table(reduce(DataFrame.unionByName, histograms), f"{model_base(spark, folder)}/residual_histograms")
+    return error_report(scored, mdl.PREDICTION_COLUMNS)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Live scoring requests against the features of the training rows."""
+    labelled = split_features(spark, folder)
+    rows = labelled.where("Split = 'train'")
+    for column, index in mdl.LABEL_COLUMNS.items():
+        labels = mdl.encode_labels(labelled).where(F.col("Column") == column).select(
+            F.col("Label").alias("_label"), F.col("Index").alias(index))
+        rows = rows.join(labels, F.col(column).eqNullSafe(F.col("_label")), "left").drop("_label")
+
+    def rounded(df: DataFrame) -> DataFrame:
+        return df.withColumns({c: F.round(c, 2) for c in ("AvgUnitPrice", "TotalRevenue")})
+
+    return drift.feature_drift(rounded(rows), rounded(_requests(spark, folder)), FEATURES)
+
+
 def validate_model(spark: SparkSession, folder: str) -> DataFrame:
     bundle = current_bundle(spark, folder)
     metrics = spark.read.parquet(f"{_run_path(spark, folder, bundle)}/metrics")
