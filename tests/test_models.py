@@ -183,3 +183,30 @@ def test_scheduled_run_and_report(spark, sf0001):
     assert report.BestModel in mdl.MODEL_NAMES and report.ValidationStatus in ("passed", "failed")
     assert report.ValidationStatus == ("passed" if report.R2 is not None and report.R2 >= 0.8 else "failed") or \
         report.ValidationStatus == "failed"
+
+
+def test_error_report_adds_up(spark, sf0001):
+    report = models.model_error_report(spark, sf0001).toPandas()
+    stored = models.store_predictions(spark, sf0001).toPandas()
+    for model, column in mdl.PREDICTION_COLUMNS.items():
+        residual = stored.TotalQuantity - stored[column]
+        mine = report[report.Model == model]
+        whole = mine[mine.Report == "all"].iloc[0]
+        assert whole.Count == len(stored) and whole.Item is None
+        assert whole.MAE == pytest.approx(residual.abs().mean())
+        assert whole.RMSE == pytest.approx(np.sqrt((residual ** 2).mean()))
+        assert whole.StdResidual == pytest.approx(residual.std(ddof=0))
+        assert whole.IsBest == (stored.BestModel.iloc[0] == model)
+        for kind in ("country", "week"):
+            part = mine[mine.Report == kind]
+            assert part.Count.sum() == whole.Count and part.Actual.sum() == whole.Actual
+            assert part.Predicted.sum() == pytest.approx(whole.Predicted)
+        france = stored[stored.Country == "France"]
+        row = mine[(mine.Report == "country") & (mine.Item == "France")]
+        assert row.Count.tolist() == ([len(france)] if len(france) else [])
+
+
+def test_feature_drift_covers_every_feature(spark, sf0001):
+    got = models.feature_drift(spark, sf0001).toPandas()
+    assert sorted(got.Feature) == sorted(FEATURES)
+    assert got.PSI.notna().all() and (got.PSI >= 0).all() and got.NullShare.between(0, 1).all()
