@@ -26,7 +26,7 @@ from tillroll.operators.features import demand_features
 from tillroll.plans.common import LEDGER_TABLE, ledger, table
 from tillroll.schemas import FEATURE_KEY, FEATURES, TARGET
 from tillroll.session import storage_path
-from tillroll.sources.tables import publish_table, qualified_path, table_path
+from tillroll.sources.tables import publish_table, qualified_path, read_published, table_path
 
 
 def table_key(spark: SparkSession, folder: str, name: str = LEDGER_TABLE) -> str:
@@ -178,7 +178,9 @@ def model_error_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Live scoring requests against the features of the training rows."""
-    labelled = split_features(spark, folder)
+    place = f"{model_base(spark, folder)}/drift_features"
+    publish_table(split_features(spark, folder), place)  # read four times below
+    labelled = read_published(spark, place)
     rows = labelled.where("Split = 'train'")
     for column, index in mdl.LABEL_COLUMNS.items():
         labels = mdl.encode_labels(labelled).where(F.col("Column") == column).select(
