@@ -82,14 +82,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _windowed(spark: SparkSession, folder: str, job: str, build, files_per_batch: int | None = None,
+def _windowed(spark: SparkSession, folder: str, job: str, build, key: list[str], files_per_batch: int | None = None,
               state_store: str | None = None) -> DataFrame:
     """Run a windowed aggregate over the topic into an update log.
 
-    ``state_store='rocksdb'`` keeps the per-window state (for exact distinct
-    customers, one set per window and country) in RocksDB rather than on the
-    heap.  The choice is recorded in the query's checkpoint when it is first
-    started; the session setting is restored afterwards.
+    Returns the current row of each ``key``.  ``state_store='rocksdb'`` keeps the
+    per-window state in RocksDB rather than on the heap.  The choice is recorded in
+    the query's checkpoint when it is first started; the session setting is restored
+    afterwards.
     """
     place = _place(spark, folder, job + ("_rocksdb" if state_store == "rocksdb" else ""))
     lines = parse_messages(_topic_stream(spark, folder, files_per_batch))
@@ -105,16 +105,19 @@ def _windowed(spark: SparkSession, folder: str, job: str, build, files_per_batch
             else:
                 spark.conf.set(_PROVIDER_KEY, previous)
     log = spark.read.parquet(f"{place}/updates")
-    return latest_per_key(log, ["window_start", "Country"]).select(*sw.OUTPUT)
+    return latest_per_key(log, key)
 
 
 def windowed_country_sales(spark: SparkSession, folder: str, files_per_batch: int | None = None,
                            state_store: str | None = None) -> DataFrame:
-    return _windowed(spark, folder, "windowed", sw.windowed_country_sales, files_per_batch, state_store)
+    customers = _windowed(spark, folder, "customer_windows", sw.customer_window_sales,
+                          ["window_start", "Country", "CustomerID"], files_per_batch, state_store)
+    return sw.by_country(customers).select(*sw.OUTPUT)
 
 
 def approx_window_customers(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    return _windowed(spark, folder, "approx_windowed", sw.approx_window_customers, files_per_batch)
+    return _windowed(spark, folder, "approx_windowed", sw.approx_window_customers, ["window_start", "Country"],
+                     files_per_batch).select(*sw.OUTPUT)
 
 
 def tumbling_country_sales(spark: SparkSession, folder: str) -> DataFrame:

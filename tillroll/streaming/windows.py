@@ -48,6 +48,27 @@ def windowed_country_sales(lines: DataFrame, size: str = "1 hour", slide: str =
     return country_window_sales(lines.withWatermark("InvoiceDate", delay), size, slide, "exact_stream")
 
 
+def customer_window_sales(lines: DataFrame, size: str = "1 hour", slide: str = "30 minutes",
+                          delay: str = "10 minutes") -> DataFrame:
+    """Sales per sliding window, country and customer on a stream.
+
+    State is one small row per customer seen in a window, spread over all tasks, however
+    many customers a country has.  :func:`by_country` sums the result.
+    """
+    return lines.withWatermark("InvoiceDate", delay).groupBy(
+        F.window("InvoiceDate", size, slide).alias("w"), "Country", "CustomerID").agg(
+        money_sum().alias("Revenue"), F.count("InvoiceNo").alias("Lines")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "Country", "CustomerID",
+        "Revenue", "Lines")
+
+
+def by_country(customers: DataFrame) -> DataFrame:
+    """Window totals per country from one current row per window, country and customer."""
+    return customers.groupBy("window_start", "window_end", "Country").agg(
+        round2(F.coalesce(F.sum("Revenue"), F.lit(0).cast("decimal(28,4)"))).alias("HourlyRevenue"),
+        F.sum("Lines").alias("TransactionCount"), F.count("CustomerID").alias("UniqueCustomers"))
+
+
 def approx_window_customers(lines: DataFrame, size: str = "1 hour", slide: str = "30 minutes",
                             delay: str = "10 minutes", rsd: float = 0.02) -> DataFrame:
     """As windowed_country_sales with an approximate distinct-customer count."""
