@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import growth_pct, round2
 from tillroll.operators.prepare import append_batches, handle_nulls, with_processed_at, with_season
 from tillroll.operators.reports import dimension_values, first_rows
 from tillroll.schemas import TOPIC_RECORD
@@ -68,3 +69,10 @@ def test_memory_and_console_sinks(spark):
         assert c.lastProgress is not None
     finally:
         c.stop()
+
+
+def test_percentages_are_rounded_once(spark):
+    # Growth of 1.0049999999 percent is 1.00, although 1.005000 would give 1.01.
+    row = spark.sql("SELECT CAST(1000000000000 AS DECIMAL(28,4)) AS a, CAST(1010049999999 AS DECIMAL(28,4)) AS b") \
+        .select(round2(growth_pct("b", "a")).alias("g")).first()
+    assert row.g == 1.0

@@ -63,7 +63,16 @@ def mean_money(total: str | Column, count: str | Column) -> Column:
     return F.try_divide(_col(total), _col(count).cast(DecimalType(20, 0)))
 
 
+def share_pct(part: str | Column, whole: str | Column) -> Column:
+    """part / whole x 100 on exact values; null when whole is 0.
+
+    Totals below 10^18 pounds leave the quotient 12 decimals; with wider types Spark
+    would keep 6, and rounding those to cents could round up twice.
+    """
+    narrow = DecimalType(22, 4)
+    return F.try_divide(_col(part).cast(narrow) * F.lit(100).cast(DecimalType(3, 0)), _col(whole).cast(narrow))
+
+
 def growth_pct(current: str | Column, previous: str | Column) -> Column:
     """(current - previous) / previous x 100 on exact values; null when previous is 0."""
-    cur, prev = _col(current), _col(previous)
-    return F.when(prev != 0, F.try_divide((cur - prev) * F.lit(100).cast("decimal(3,0)"), prev))
+    return share_pct(_col(current) - _col(previous), previous)

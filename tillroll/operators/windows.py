@@ -21,6 +21,7 @@ from tillroll.functions.money import (
     money_double,
     money_sum,
     round2,
+    share_pct,
 )
 from tillroll.operators.prepare import slice_transactions
 from tillroll.operators.reports import PRODUCT, top_n
@@ -153,7 +154,6 @@ def pareto(tx: DataFrame, n: int = 20) -> DataFrame:
                   Window.orderBy(F.desc("_rev")).rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     ranked = top.withColumn("Rank", F.row_number().over(Window.orderBy(*order)))
     joined = ranked.join(F.broadcast(levels.select("_rev", "_at_or_above")), "_rev")
-    pct = F.try_divide(F.col("_at_or_above").cast(DecimalType(30, 4)) * F.lit(100).cast(DecimalType(3, 0)),
-                       total.cast(DecimalType(30, 4)))
+    pct = share_pct("_at_or_above", total)
     return joined.select("Rank", "StockCode", "Description", round2("_rev").alias("Revenue"),
                          round2(pct).alias("CumulativePct")).orderBy("Rank")
