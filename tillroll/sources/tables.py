@@ -7,8 +7,6 @@ calls work for any file-based source Spark has a connector for.
 
 from __future__ import annotations
 
-import os
-import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,35 +50,19 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", format: s
     return path
 
 
-_VERSION = re.compile(r"/version=(\d+)/")
-_VERSION_DIR = re.compile(r"^version=(\d+)$")
+_VERSION = "version="
 
 
-def _local_dir(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/")
-    return None if "://" in path else path
-
-
-def _versions(spark: SparkSession, base: str, format: str) -> list[int]:
-    """Committed versions under ``base``.  A local folder lists only its
-    ``version=N`` entries that hold a commit marker; other file systems fall
-    back to Spark's file listing."""
-    local = _local_dir(base)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        found = []
-        for entry in os.listdir(local):
-            m = _VERSION_DIR.match(entry)
-            if m and os.path.exists(os.path.join(local, entry, "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-    try:
-        files = spark.read.format(format).load(base).inputFiles()
-    except Exception:
-        return []
-    return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
+def _newest_version(spark: SparkSession, base: str) -> int | None:
+    """The newest folder under ``base`` that holds Spark's commit marker, on any file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root = path(base)
+    files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(root):
+        return None
+    names = [entry.getPath().getName() for entry in files.listStatus(root)]
+    numbers = sorted((int(n[len(_VERSION):]) for n in names if n.startswith(_VERSION)), reverse=True)
+    return next((n for n in numbers if files.exists(path(f"{base.rstrip('/')}/{_VERSION}{n}/_SUCCESS"))), None)
 
 
 def publish_table(df: DataFrame, base: str, format: str = "parquet",
@@ -101,10 +83,10 @@ def publish_table(df: DataFrame, base: str, format: str = "parquet",
 
 def read_published(spark: SparkSession, base: str, format: str = "parquet") -> DataFrame:
     """Read the newest committed version written by :func:`publish_table`."""
-    known = _versions(spark, base, format)
-    if not known:
+    newest = _newest_version(spark, base)
+    if newest is None:
         raise FileNotFoundError(f"no published version under {base}")
-    return spark.read.format(format).load(f"{base.rstrip('/')}/version={known[-1]}")
+    return spark.read.format(format).load(f"{base.rstrip('/')}/version={newest}")
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
