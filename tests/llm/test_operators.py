@@ -161,6 +161,17 @@ def test_page_text(spark):
     assert found == {1: "A & B\none two three\nsame", 2: "A & B\none two three\nsame", 3: "News 1", 4: "News 2", 5: "", 6: "<p>"}
 
 
+def test_copies_keep_their_article(spark):
+    plain = "<div>Menu</div><div>{}</div><div>Imprint</div>"
+    long = "An article that stands on several pages of the site</div><div>and has two paragraphs"
+    articles = {"http://a/1": long, "http://a/2": long, "http://a/3": "News of the day", "http://a/4": long, "http://a/5": long, "http://a/6": long}
+    rows = [(i, url, plain.format(article)) for i, (url, article) in enumerate(articles.items())]
+    rows += [(10, "http://b/1", plain.format("Only")), (11, "http://b/2", plain.format("Only"))]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(table).collect()}
+    assert found == {i: a.replace("</div><div>", "\n") for i, a in enumerate(articles.values())} | dict.fromkeys((10, 11), "Menu\nOnly\nImprint")
+
+
 def test_backoff_scores_by_hand(spark):
     rows = {r["doc_id"]: r for r in backoff_scores.score_documents(docs(spark, "a b", "a b", "a c", None)).collect()}
     # 6 words; a starts every text, b follows a twice, c is seen once only and backs off to 0.4 * 1/6

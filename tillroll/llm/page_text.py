@@ -1,10 +1,11 @@
-"""Main text of web pages: what a page doesn't share with its neighbour on the site.
-
-Pages are put in order of host and path, so each has its nearest URL beside it.  The
-text lines of the two are aligned by their longest common subsequence and the shared
-ones go: menus, notices and footers repeat from page to page.  Two checks follow.
-Lines that the page marks as its article stay even if shared, as copies of an article
-may lie side by side; and lines marked as furniture go even if the neighbour differs.
+"""Main text of web pages: the article a page marks, or else what it doesn't share with its neighbours on the site.
+
+Where the markup names the article, its lines are the text.  Other pages are put in
+order of host and path, so each has its nearest URLs beside it.  The text lines of a
+page and of the nearest one that isn't a copy of it are aligned by their longest common
+subsequence, and the shared ones go: menus, notices and footers repeat from page to
+page.  A copy shares the article too, so it can't tell the two apart.  Lines marked as
+furniture go in any case.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ FURNITURE_NAMES = frozenset("ad ads advert advertisement adverts advertising ban
                             "notices popup promo promotion related replies reply respond search share sharing sidebar social "
                             "sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
 ARTICLE_NAMES = frozenset("article main".split())
+#: A page is a copy of another that leaves less than this part of its characters.
+COPY_REST = 0.2
 
 
 class Line(NamedTuple):
@@ -123,30 +126,78 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
     return chosen
 
 
-def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
-    shared = shared_lines([line.text for line in lines], [line.text for line in neighbour or ()])
-    marked = any(line.place == "article" for line in lines)
-    return "\n".join(line.text for i, line in enumerate(lines)
-                     if line.place == "article" or line.place == "open" and not marked and i not in shared)
+def marked_text(lines: list[Line]) -> str | None:
+    """The lines marked as article; None if the page marks none."""
+    marked = [line.text for line in lines if line.place == "article"]
+    return "\n".join(marked) if marked else None
+
+
+def open_text(lines: list[Line], other: list[Line] | None = None) -> str:
+    """The lines that aren't furniture, without those shared with the other page."""
+    shared = shared_lines([line.text for line in lines], [line.text for line in other]) if other else ()
+    return "\n".join(line.text for i, line in enumerate(lines) if line.place != "furniture" and i not in shared)
+
+
+def is_copy(rest: str, lines: list[Line]) -> bool:
+    return len(rest) < COPY_REST * len(open_text(lines))
+
+
+class Site:
+    """The pages of one host in order, each answered as soon as a page that isn't its copy is known.
+
+    ``before`` has the last page and the nearest one before it that isn't its copy.  The
+    first pages of a host may all be copies; they wait for the first that is none.  If
+    there is none, a page keeps what its neighbour doesn't share, or all if it shares all.
+    """
+
+    def __init__(self):
+        self.before: list[list[Line]] = []
+        self.waiting: list[tuple[object, str, list[Line], str]] = []
+        self.known: dict[Line, Line] = {}  # copies that wait have their lines in common
+
+    def add(self, id: object, url: str, lines: list[Line]) -> Iterator[tuple[object, str, str]]:
+        if not lines:  # nothing to compare others with
+            yield id, url, ""
+            return
+        marked = marked_text(lines)
+        rests = [open_text(lines, other) for other in self.before]
+        different = next((i for i, rest in enumerate(rests) if not is_copy(rest, lines)), None)
+        if different is not None:
+            for i, u, waited, _ in self.waiting:
+                yield i, u, open_text(waited, lines)
+            self.waiting, self.known = [], {}
+        if marked is not None:
+            yield id, url, marked
+        elif different is not None or len(rests) == 2:
+            yield id, url, rests[different] if different is not None else max(rests, key=len)
+        else:
+            lines = [self.known.setdefault(line, line) for line in lines]
+            if self.waiting and not self.waiting[-1][3]:
+                i, u, waited, _ = self.waiting[-1]
+                self.waiting[-1] = i, u, waited, open_text(waited, lines)
+            self.waiting.append((id, url, lines, rests[0] if rests else ""))
+        self.before = [lines, *(self.before[:1] if different == 0 else self.before[1:])]
+
+    def end(self) -> Iterator[tuple[object, str, str]]:
+        for id, url, lines, rest in self.waiting:
+            yield id, url, rest or open_text(lines)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come in order of host and path; each is compared with the one before, the first of a host with the next."""
-    before = waiting = None
+    """Rows come in order of host and path."""
+    def table(rows: list[tuple[object, str, str]]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["id", "url", "text"]).astype({"id": "Int64"})
+
+    site, at = Site(), None
     for batch in batches:
         done = []
         for id, url, host, html in zip(batch["id"], batch["url"], batch["host"], batch["html"]):
-            page = (id, url, host, page_lines(html))
-            near = before is not None and before[2] == host
-            if waiting:
-                done.append((*waiting[:2], main_text(waiting[3], page[3] if near else None)))
-            waiting = None if near else page
-            if near:
-                done.append((id, url, main_text(page[3], before[3])))
-            before = page
-        yield pd.DataFrame(done, columns=["id", "url", "text"]).astype({"id": "Int64"})
-    if waiting:
-        yield pd.DataFrame([(*waiting[:2], main_text(waiting[3], None))], columns=["id", "url", "text"]).astype({"id": "Int64"})
+            if host != at:
+                done += site.end()
+                site, at = Site(), host
+            done += site.add(id, url, page_lines(html))
+        yield table(done)
+    yield table(list(site.end()))
 
 
 def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -154,7 +205,8 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
 
     One row per input row; a null or empty page has an empty text.  Pages without a
     URL count as one host.  Ranges of the ordered pages are dealt to tasks, so a large
-    host is shared out, and a task holds two pages at a time.
+    host is shared out.  A task holds two pages, and those of a host that wait for the
+    first page unlike them.
     """
     address = F.col(url)
     ordered = (pages.select(F.col(id).cast("long").alias("id"), address.alias("url"), url_host(address).alias("host"),
