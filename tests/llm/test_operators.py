@@ -4,6 +4,7 @@ import html
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -202,3 +203,15 @@ def test_licenses_are_inherited(spark):
              licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert found == {1: ("MIT", "file"), 2: ("CC-BY-NC-4.0", "p/a"), 3: ("CC-BY-NC-4.0", "file"), 4: ("Apache-2.0", "file"),
                      5: (None, None), 6: (None, None), 7: ("MIT", "p")}
+
+
+def test_headers_and_full_licenses_are_found(spark):
+    full = dict(text for text in licenses.known_texts() if len(text[1]) > 1000)
+    header = textwrap.wrap(licenses.GNU_HEADER.format("General Public License", "3"), 60)
+    rows = [(1, "a/COPYING", full["GPL-2.0"]), (2, "a/x.c", "int x;"), (3, "b/x.c", "/*\n * " + "\n * ".join(header) + "\n */\nint x;"),
+            (4, "b/y.py", "# This work is licensed under the GNU\n# General Public License, version 2\nx = 1"),
+            (5, "c/LICENSE", full["GPL-3.0"][:2000]), (6, "c/x.c", ""), (7, "d/LICENSE", "Copyright A. Person\n" + full["Apache-2.0"]),
+            (8, "e/x.c", "# " + "\n# ".join(header).replace("GNU General", "GNU Lesser General")), (9, "f/LICENSE", "It is released under the license.")]
+    found = {r["doc_id"]: r["license"] for r in
+             licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {1: "GPL-2.0", 2: "GPL-2.0", 3: "GPL-3.0", 4: "GPL-2.0", 5: "GPL-3.0", 6: "GPL-3.0", 7: "Apache-2.0", 8: "LGPL-3.0", 9: None}
