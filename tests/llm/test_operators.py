@@ -112,6 +112,16 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_report(table.limit(0)).count() == 0
 
 
+def test_rates_are_exponential_in_size_up_to_the_limit():
+    size, count = np.array([0.0, 1, 5, 20, 100]), np.array([3, 50, 20, 10, 2])
+    for share in (0.01, 0.5, 1, 1.4, 1.9, 2):
+        rate = mixing.balanced_rates(size, count, share * (size @ count))
+        assert rate @ (size * count) == pytest.approx(share * (size @ count)) and rate.max() <= 2 + 1e-9
+        free = (rate < 2 - 1e-9) & (size > 0)
+        assert np.ptp(np.log(rate[free]) / size[free]) < 1e-9 if free.any() else share == 2
+        assert share in (1, 2) or np.ptp(rate[size > 0]) > 0.1
+
+
 def test_language_on_held_out_texts(spark):
     draw = random.Random(4)
     words = {"en": "the and that with from this they".split(), "de": "der und nicht mit auch eine werden".split(),

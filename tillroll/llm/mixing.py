@@ -1,11 +1,11 @@
 """Mix sources of documents so that each supplies a target number of words.
 
-Rates come from entropy balancing: of all document rates that meet the moments
-asked for (words and documents of the source), take the ones nearest to "every
-document once" in relative entropy.  They are exponential in the document's size,
-and the exponents solve a small convex dual, found by Newton's method.  A source
-is solved from its histogram of sizes, whose length grows with the square root of
-its words at most, so no source is ever gathered whole.
+Rates come from entropy balancing: of all document rates up to the most copies that
+give the words asked for, take the ones nearest to "every document once" in relative
+entropy.  They are exponential in the document's size up to that limit, so long
+documents make up most of the difference, and one exponent per source is solved for.
+A source is solved from its histogram of sizes, whose length grows with the square
+root of its words at most, so no source is ever gathered whole.
 """
 
 from __future__ import annotations
@@ -52,22 +52,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float) -
 
 
 def balanced_rates(size: np.ndarray, count: np.ndarray, words: float) -> np.ndarray:
-    """Rates exp(a + b * size) whose documents add up to ``words`` and to the same
-    fraction of the documents, by Newton's method on the convex dual."""
-    total = float(size @ count)
-    if not total or words <= 0:
+    """Rates exp(b * size), ``MOST_COPIES`` at most, whose documents add up to ``words``; b is found by bisection."""
+    if not size @ count or words <= 0:
         return np.zeros(len(size))
-    moments = np.stack([np.ones(len(size)), size * (count.sum() / total)])
-    goal = moments @ count * (words / total)
-    dual = np.zeros(2)
-    for _ in range(50):
-        rate = np.exp(np.clip(dual @ moments, -50, 50))
-        gap = moments @ (rate * count) - goal
-        if np.abs(gap).max() <= 1e-9 * goal.max():
-            break
-        step = np.linalg.lstsq((moments * (rate * count)) @ moments.T, gap, rcond=1e-12)[0]
-        dual -= step * min(1.0, 2.0 / max(np.abs(step).max(), 1e-12))
-    return np.minimum(np.exp(np.clip(dual @ moments, -50, 50)), MOST_COPIES)
+
+    def rates(b: float) -> np.ndarray:
+        return np.exp(np.minimum(b * size, np.log(MOST_COPIES)))
+
+    low, high = -1.0, np.log(MOST_COPIES) / size[size > 0].min()  # at the upper end every document with words is full
+    while rates(low) @ (size * count) > words:
+        low *= 2
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rates(middle) @ (size * count) < words else (low, middle)
+    return rates(high)
 
 
 def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray) -> np.ndarray:
