@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (backoff_scores, decontamination, language, licenses, mixing, near_duplicates, page_text,
                           token_counts, url_filter, vector_search)
 
@@ -136,6 +137,11 @@ def test_language_on_held_out_texts(spark):
     assert language.identify(unlabelled).first()["lang_pred"] == "und"
 
 
+def test_corpus_without_labels_keeps_its_texts(spark):
+    table = docs(spark, "the", "été", "漢字", "12 ...", "", None, lang=None)
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == {0, 1, 2}
+
+
 def test_vector_search_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = [(int(i), [float(x) for x in draw.normal(size=4).round(1)]) for i in range(300)]
