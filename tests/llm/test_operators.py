@@ -87,6 +87,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, compared):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    first, second, third = ("".join(f"{w}{i} " for i in range(50)) for w in "abc")
+    rows = [(1, first), (1, second), (2, second), (None, third), (None, third), (None, first), (3, first)]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, first), (1, second), (None, third)], key=str)
+
+
 def test_threshold_plan_covers_the_distance():
     draw = np.random.default_rng(1)
     bits = draw.integers(0, 2, (300, 64)).astype(float)

@@ -155,6 +155,12 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return met.filter("NOT midpoint").select("a", "b").union(pairs).distinct()
 
 
+def with_roots(prints: DataFrame, distance: int) -> DataFrame:
+    """The distinct fingerprints ``fp``, each with its ``least`` and the ``root`` of its group."""
+    roots = component_roots(near_links(prints.select("fp"), distance))
+    return prints.join(roots, F.col("fp") == F.col("a"), "left").select("fp", "least", F.coalesce("b", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, fp, component_id``: fingerprint, and the smallest id that chains of near duplicates reach.
 
@@ -165,22 +171,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, id: st
     """
     shared_root(docs.sparkSession)
     rows = docs.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle).alias("fp")).checkpoint()
-    prints = rows.groupBy("fp").agg(F.min("id").alias("least"))
-    roots = component_roots(near_links(prints.select("fp"), distance))
-    nodes = prints.join(roots, F.col("fp") == F.col("a"), "left").select("fp", "least", F.coalesce("b", "fp").alias("root"))
+    nodes = with_roots(rows.groupBy("fp").agg(F.min("id").alias("least")), distance)
     classes = nodes.groupBy("root").agg(F.min("least").alias("component_id"))
     named = nodes.select(F.col("fp").alias("of"), "root").join(classes, "root").select("of", "component_id")
     return rows.join(named, F.col("fp") == F.col("of")).select(F.col("id").alias(id), "fp", "component_id")
 
 
-def one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with one kept of each group of near duplicates, columns as before.
 
-    The one with the smallest id stays; of several rows with that id, the one whose
-    text hashes lowest.  Documents without an id can't be told apart and all stay.
+    The one with the smallest id stays, one without an id only if none has any; of
+    several with that id, the one whose text hashes lowest.  Unlike texts all stay,
+    even if they have the same id.
     """
-    groups = near_duplicates(docs.filter(F.col(id).isNotNull()), id=id, text=text, **settings)
-    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
-    first = F.row_number().over(Window.partitionBy(id).orderBy(F.xxhash64(text)))
-    return (docs.join(kept, F.col(id) == F.col("_kept"), "left_semi").withColumn("_first", first).filter("_first = 1").drop("_first")
-            .unionByName(docs.filter(F.col(id).isNull())))
+    shared_root(docs.sparkSession)
+    order = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.xxhash64(text).alias("hash"))
+    rows = docs.select(order.alias("order"), fingerprint(F.col(text), shingle).alias("fp")).checkpoint()
+    nodes = with_roots(rows.groupBy("fp").agg(F.min("order").alias("least")), distance)
+    kept = nodes.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.id").alias("_id"), F.col("least.hash").alias("_hash"))
+    # Rows with the same id and text are in one group, so one of them is enough.
+    first = F.row_number().over(Window.partitionBy(id, "_text").orderBy("_text"))
+    return (docs.withColumn("_text", F.xxhash64(text))
+            .join(kept, F.col(id).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
+            .withColumn("_first", first).filter("_first = 1").drop("_first", "_text"))
