@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (backoff_scores, decontamination, language, mixing, near_duplicates, page_text, token_counts,
-                          url_filter, vector_search)
+from tillroll.llm import (backoff_scores, decontamination, filter_audit, language, mixing, near_duplicates, page_text,
+                          quality_rules, token_counts, url_filter, vector_search)
 from tillroll.sources.tables import read_table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -62,3 +62,13 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens does each document cost?  The vocabulary is found through TOKENIZER_DIR."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary)
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like ordinary text of some language?"""
+    return quality_rules.judge_quality(read_table(spark, folder, "documents"))
+
+
+def audit_quality_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What does each quality filter remove, whatever the order they run in?"""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
