@@ -210,3 +210,56 @@ def test_feature_drift_covers_every_feature(spark, sf0001):
     got = models.feature_drift(spark, sf0001).toPandas()
     assert sorted(got.Feature) == sorted(FEATURES)
     assert got.PSI.notna().all() and (got.PSI >= 0).all() and got.NullShare.between(0, 1).all()
+
+
+@pytest.fixture
+def quick_training(monkeypatch):
+    """Train with a few shallow trees."""
+    small = {"RandomForest": {"numTrees": 2, "maxDepth": 2}, "GradientBoosting": {"maxIter": 2, "maxDepth": 2}}
+    full = models.train
+    monkeypatch.setattr(models, "train", lambda spark, folder, params=small, **gate: full(spark, folder, params, **gate))
+
+
+def test_evaluation_follows_the_table_and_scoring_does_not(spark, sf0001, tmp_path, quick_training, monkeypatch):
+    folder, ledger = str(tmp_path), spark.read.parquet(f"{sf0001}/ledger_lines.parquet")
+    ledger.where("InvoiceDate < '2024-01-01'").write.parquet(f"{folder}/ledger_lines.parquet")
+    spark.read.parquet(f"{sf0001}/scoring_requests.parquet").write.parquet(f"{folder}/scoring_requests.parquet")
+    test_rows = lambda: models.time_split(spark, folder).where("Split = 'test'").count()
+    before, scoring = models.fit_linear(spark, folder).collect(), models.current_bundle(spark, folder).run_id
+    assert models.store_predictions(spark, folder).count() == test_rows()
+
+    ledger.where("InvoiceDate >= '2024-01-01'").write.mode("append").parquet(f"{folder}/ledger_lines.parquet")
+    assert models.fit_linear(spark, folder).collect() != before
+    evaluated = models.evaluated_bundle(spark, folder).run_id
+    monkeypatch.setattr(models, "train", lambda *_: pytest.fail("trained again"))
+    assert evaluated != scoring
+    for job in (models.store_predictions, models.fit_forest, models.fit_gbt):
+        assert job(spark, folder).count() == test_rows()
+    assert {run.TestRows for run in models.log_run(spark, folder).collect()} == {test_rows()}
+    assert models.model_error_report(spark, folder).where("Report = 'all'").first().Count == test_rows()
+    assert models.accuracy_by_country(spark, folder).count() and models.compare_models(spark, folder).count() == 3
+
+    ledger.limit(3).write.mode("append").parquet(f"{folder}/ledger_lines.parquet")
+    models.batch_score_requests(spark, folder).collect()
+    models.model_bundle_roundtrip(spark, folder).collect()
+
+
+def test_a_rejected_run_is_evaluated_but_never_scores(spark, sf0001, tmp_path, quick_training):
+    folder = str(tmp_path)
+    spark.read.parquet(f"{sf0001}/ledger_lines.parquet").write.parquet(f"{folder}/ledger_lines.parquet")
+    accepted = models.train(spark, folder, min_r2=-1e9, max_rmse=1e9).run_id
+    rejected = models.train(spark, folder, min_r2=2.0).run_id
+    assert models.current_bundle(spark, folder).run_id == accepted
+    assert models.evaluated_bundle(spark, folder).run_id == rejected
+
+
+def test_exported_bundle_is_replaced(spark, sf0001, tmp_path, quick_training):
+    folder = str(tmp_path)
+    for name in ("ledger_lines", "scoring_requests"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    models.train(spark, folder)
+    assert models.model_bundle_roundtrip(spark, folder).first().ScoresMatch
+    newest = models.train(spark, folder, min_r2=-1e9, max_rmse=1e9)
+    assert models.model_bundle_roundtrip(spark, folder).first().ScoresMatch
+    exported = mdl.Bundle.load(spark, f"{models.model_base(spark, folder)}/exported")
+    assert list(exported.models) == [newest.best] and exported.trained_at == newest.trained_at.replace(tzinfo=None)

@@ -14,4 +14,4 @@ Layout:
   plans/      named jobs over a folder of tables, one function per report
 """
 
-__version__ = "0.2.1"
+__version__ = "0.3.0"

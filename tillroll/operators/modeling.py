@@ -297,11 +297,12 @@ class Bundle:
     Layout: ``<base>/runs/<run_id>/encoders``, ``.../models/<name>`` and a
     one-row ``<base>/meta/run_id=<run_id>`` table written last, so a run
     becomes visible only once complete.  Loaded scorers are read lazily and
-    kept for the session.
+    kept for the session.  ``snapshot`` names the table content the models were
+    fitted on.
     """
 
-    def __init__(self, encoders, models, best: str, trained_at, run_id: str | None = None):
-        self._encoders, self.models, self.best = encoders, models, best
+    def __init__(self, encoders, models, best: str, trained_at, run_id: str | None = None, snapshot: str | None = None):
+        self._encoders, self.models, self.best, self.snapshot = encoders, models, best, snapshot
         self.trained_at = trained_at
         self.run_id = run_id or uuid.uuid4().hex
         self._run = None
@@ -322,29 +323,33 @@ class Bundle:
         for name in list(self.models):
             self.models[name].write().save(f"{run}/models/{name}")
         meta = spark.createDataFrame(
-            [(self.best, TARGET, list(FEATURES), len(FEATURES), self.trained_at, passed, sorted(self.models))],
+            [(self.best, TARGET, list(FEATURES), len(FEATURES), self.trained_at, passed, sorted(self.models),
+              self.snapshot)],
             "ModelName string, Target string, Features array<string>, NumFeatures int, TrainedAt timestamp, "
-            "Passed boolean, Models array<string>")
+            "Passed boolean, Models array<string>, Snapshot string")
         meta.write.parquet(f"{base}/meta/run_id={self.run_id}")
         return run
 
     @staticmethod
-    def load(spark: SparkSession, base: str, run_id: str | None = None, require_passed: bool = False) -> "Bundle":
-        """A stored run: the given one, else the newest that passed the model
-        gate, else (nothing passed yet) the newest.  A run that fails the gate
-        therefore never displaces an accepted model."""
+    def load(spark: SparkSession, base: str, snapshot: str | None = None) -> "Bundle":
+        """A stored run.  With ``snapshot``, the newest one fitted on that table
+        content, whether or not it passed the model gate: the one to evaluate.  Without,
+        the one to score with: the newest that passed, else (nothing passed yet) the
+        newest.  A run that fails the gate therefore never displaces an accepted model."""
         meta = spark.read.parquet(f"{base}/meta")
-        if run_id is not None:
-            meta = meta.where(F.col("run_id") == run_id)
-        elif require_passed:
-            meta = meta.where("Passed")
-        row = meta.orderBy(F.desc("Passed"), F.desc("TrainedAt"), F.desc("run_id")).first()
+        order = [F.desc("TrainedAt"), F.desc("run_id")]
+        if snapshot is not None:
+            meta = meta.where(F.col("Snapshot") == snapshot)
+        else:
+            order.insert(0, F.desc("Passed"))
+        row = meta.orderBy(*order).first()
         if row is None:
             raise FileNotFoundError(f"no model bundle under {base}")
         run = f"{base}/runs/{row['run_id']}"
         if run in _LOADED:
             return _LOADED[run]
-        bundle = Bundle(None, _LazyModels(run, row["Models"]), row["ModelName"], row["TrainedAt"], row["run_id"])
+        bundle = Bundle(None, _LazyModels(run, row["Models"]), row["ModelName"], row["TrainedAt"], row["run_id"],
+                        row["Snapshot"])
         bundle._run = run
         _LOADED[run] = bundle
         return bundle

@@ -3,9 +3,10 @@
 ``train_demand_models`` fits the three regressors on the time-split demand
 features of a table folder and stores, below the shared folder, a bundle
 (encoders, scorers, metadata), the held-out predictions, the metrics and one
-run-log record per model.  Every other model job loads the newest stored
-bundle of the same table and trains only if there is none, so scoring never
-refits, however the table grows.
+run-log record per model.  Jobs that score load the newest accepted bundle of the
+table and train only if there is none, so scoring never refits, however the table
+grows.  Jobs that evaluate answer for the table as it is: they use the newest run
+over its present files and train again once these have changed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tillroll.operators.features import demand_features
 from tillroll.plans.common import LEDGER_TABLE, ledger, table
 from tillroll.schemas import FEATURE_KEY, FEATURES, TARGET
 from tillroll.session import storage_path
-from tillroll.sources.tables import publish_table, qualified_path, read_published, table_path
+from tillroll.sources.tables import publish_table, qualified_path, read_published, table_path, table_snapshot
 
 
 def table_key(spark: SparkSession, folder: str, name: str = LEDGER_TABLE) -> str:
@@ -42,6 +43,11 @@ def run_log_path(spark: SparkSession) -> str:
     return storage_path(spark, "runs")
 
 
+def new_run_id() -> str:
+    """Later runs sort after earlier ones."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+
+
 def split_features(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.time_split(demand_features(ledger(spark, folder)))
 
@@ -55,8 +61,9 @@ def train(spark: SparkSession, folder: str, params: dict | None = None,
     instead of re-aggregating transactions.
     """
     base = model_base(spark, folder)
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+    run_id = new_run_id()
     run = f"{base}/runs/{run_id}"
+    snapshot = table_snapshot(spark, table_path(folder, LEDGER_TABLE))  # before reading, so that later changes show
     labelled = split_features(spark, folder)
     labelled.write.parquet(f"{run}/features")
     feats = spark.read.parquet(f"{run}/features")
@@ -92,13 +99,13 @@ def train(spark: SparkSession, folder: str, params: dict | None = None,
         "RMSE", "MAE", "R2", F.current_timestamp().alias("LoggedAt"), F.lit(run_id).alias("RunId"))
     log.write.mode("append").parquet(run_log_path(spark))
 
-    bundle = mdl.Bundle(encoders, models, best, trained_at, run_id)
+    bundle = mdl.Bundle(encoders, models, best, trained_at, run_id, snapshot)
     bundle.save(spark, base, passed=bool(best_row["Passed"]))
     return bundle
 
 
 def current_bundle(spark: SparkSession, folder: str) -> mdl.Bundle:
-    """The newest stored bundle for this table; trains one if none exists."""
+    """The bundle to score with: the newest accepted one for this table; trains one if none exists."""
     base = model_base(spark, folder)
     try:
         return mdl.Bundle.load(spark, base)
@@ -106,6 +113,15 @@ def current_bundle(spark: SparkSession, folder: str) -> mdl.Bundle:
         return train(spark, folder)
 
 
+def evaluated_bundle(spark: SparkSession, folder: str) -> mdl.Bundle:
+    """The newest run over the table as it is now; trains if there is none."""
+    snapshot = table_snapshot(spark, table_path(folder, LEDGER_TABLE))
+    try:
+        return mdl.Bundle.load(spark, model_base(spark, folder), snapshot=snapshot)
+    except (FileNotFoundError, AnalysisException):
+        return train(spark, folder)
+
+
 def _run_path(spark: SparkSession, folder: str, bundle: mdl.Bundle) -> str:
     return f"{model_base(spark, folder)}/runs/{bundle.run_id}"
 
@@ -132,11 +148,11 @@ def random_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_linear(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.linear_terms(current_bundle(spark, folder).models["LinearRegression"])
+    return mdl.linear_terms(evaluated_bundle(spark, folder).models["LinearRegression"])
 
 
 def _test_predictions(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    bundle = current_bundle(spark, folder)
+    bundle = evaluated_bundle(spark, folder)
     preds = spark.read.parquet(f"{_run_path(spark, folder, bundle)}/predictions")
     return preds.select(*FEATURE_KEY, F.col(TARGET).alias("Actual"),
                         F.col(mdl.PREDICTION_COLUMNS[name]).alias("Prediction"))
@@ -151,11 +167,11 @@ def fit_gbt(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.feature_importance(current_bundle(spark, folder).models["GradientBoosting"])
+    return mdl.feature_importance(evaluated_bundle(spark, folder).models["GradientBoosting"])
 
 
 def store_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    bundle = current_bundle(spark, folder)
+    bundle = evaluated_bundle(spark, folder)
     return spark.read.parquet(f"{_run_path(spark, folder, bundle)}/predictions")
 
 
@@ -194,14 +210,14 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_model(spark: SparkSession, folder: str) -> DataFrame:
-    bundle = current_bundle(spark, folder)
+    bundle = evaluated_bundle(spark, folder)
     metrics = spark.read.parquet(f"{_run_path(spark, folder, bundle)}/metrics")
     return mdl.validate_model(metrics)
 
 
 def log_run(spark: SparkSession, folder: str) -> DataFrame:
     """The run-log records of the newest training run of this data."""
-    bundle = current_bundle(spark, folder)
+    bundle = evaluated_bundle(spark, folder)
     runs = spark.read.option("mergeSchema", "true").parquet(run_log_path(spark))
     return runs.where(F.col("RunId") == bundle.run_id).drop("RunId")
 
@@ -223,11 +239,17 @@ def batch_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the current bundle to a fresh place, load it back, compare metadata and scores."""
+    """Publish the chosen model with its encoders as the table's one exported bundle, load it back,
+    compare metadata and scores.
+
+    Each export replaces the one before for every reader; a failed one leaves it readable.
+    """
     bundle = current_bundle(spark, folder)
-    place = f"{model_base(spark, folder)}/roundtrip/{uuid.uuid4().hex}"
-    bundle.save(spark, place)
-    loaded = mdl.Bundle.load(spark, place, run_id=bundle.run_id)
+    place = f"{model_base(spark, folder)}/exported"
+    chosen = mdl.Bundle(bundle.encoders, {bundle.best: bundle.scorer}, bundle.best, bundle.trained_at,
+                        new_run_id(), bundle.snapshot)
+    chosen.save(spark, place)
+    loaded = mdl.Bundle.load(spark, place)
     reqs = _requests(spark, folder)
     before = mdl.predict(bundle.scorer, reqs).select("request_id", F.col("prediction").alias("a"))
     after = mdl.predict(loaded.scorer, reqs).select("request_id", F.col("prediction").alias("b"))

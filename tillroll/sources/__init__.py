@@ -6,6 +6,7 @@ from tillroll.sources.tables import (
     read_table,
     register_views,
     table_path,
+    table_snapshot,
     write_table,
 )
 from tillroll.sources.csv import read_raw_csv, write_csv
@@ -27,6 +28,7 @@ __all__ = [
     "read_table",
     "register_views",
     "table_path",
+    "table_snapshot",
     "write_csv",
     "write_table",
 ]

@@ -7,9 +7,11 @@ calls work for any file-based source Spark has a connector for.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str, suffix: str = ".parquet") -> str:
@@ -38,6 +40,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def table_snapshot(spark: SparkSession, path: str) -> str:
+    """Identity of a table's present content: a digest of its data files' names, sizes and times.
+
+    Any file added, removed or rewritten changes it.  Only the listing is read, and
+    Spark's file source lists large tables on the executors.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .agg(F.count(F.lit(1)), F.sum("length"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))))
+    return hashlib.sha256(repr(tuple(files.first())).encode()).hexdigest()[:16]
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", format: str = "parquet",
                 partition_by: list[str] | None = None) -> str:
     """Write a table.  The default refuses to replace existing data; pass
