@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import streams
 from tillroll.schemas import TOPIC_RECORD
+from tillroll.sources import messages
 from tillroll.streaming import windows as sw
+from tillroll.streaming.late import with_record_watermark
 from tillroll.streaming.parse import parse_messages
 
 
@@ -224,3 +226,43 @@ def test_windowed_sales_with_rocksdb_state(spark, sf001):
     rocks = streams.windowed_country_sales(spark, sf001, state_store="rocksdb")
     assert default.exceptAll(rocks).count() == 0 and rocks.exceptAll(default).count() == 0
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != streams.ROCKSDB_PROVIDER
+
+
+def test_late_records_do_not_depend_on_the_batches(spark, sf001):
+    expected = sorted(map(tuple, streams.late_records(spark, sf001).collect()))
+    assert expected and sorted(map(tuple, streams.late_records(spark, sf001).collect())) == expected
+    topic = pd.read_parquet(os.path.join(sf001, "line_messages.parquet")).sort_values(["timestamp", "partition", "offset"])
+    folder = tempfile.mkdtemp(prefix="topic-")
+    cuts = [0, 1, 700, 701, 3000, len(topic)]
+    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        topic.iloc[start:end].to_parquet(os.path.join(folder, f"line_messages-{i:04d}.parquet"))
+        if i in (1, 2):  # stop and go on
+            streams.late_records(spark, folder, files_per_batch=1)
+    assert sorted(map(tuple, streams.late_records(spark, folder, files_per_batch=1).collect())) == expected
+
+
+def test_a_repeated_batch_counts_once(spark, sf001):
+    lines = parse_messages(spark.read.parquet(f"{sf001}/line_messages.parquet"), keep=("timestamp",))
+    latest = with_record_watermark(lines).where("InvoiceDate < Watermark")
+    assert latest.count() == streams.late_records(spark, sf001).count()
+    empty = with_record_watermark(lines.limit(0))
+    assert empty.count() == 0 and empty.columns == [*lines.columns, "Watermark"]
+
+
+def test_batch_limits_yield_to_the_callers_own():
+    assert messages._with_limit("file", {"x": "1"}) == {"x": "1", **messages.BATCH_LIMITS["file"]}
+    assert messages._with_limit("file", {"maxFilesPerTrigger": "1"}) == {"maxFilesPerTrigger": "1"}
+
+
+def test_a_large_topic_is_read_in_steps(spark, sf001, monkeypatch):
+    topic = pd.read_parquet(os.path.join(sf001, "line_messages.parquet"))
+    folder = tempfile.mkdtemp(prefix="topic-")
+    for i in range(3):
+        topic.iloc[i * 1000:(i + 1) * 1000].to_parquet(os.path.join(folder, f"line_messages-{i}.parquet"))
+    monkeypatch.setitem(messages.BATCH_LIMITS, "file", {"maxBytesPerTrigger": "1000"})
+    sizes = []
+    query = (messages.read_message_stream(spark, folder, "line_messages").writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", tempfile.mkdtemp(prefix="steps-"))
+             .foreachBatch(lambda batch, _: sizes.append(batch.count())).start())
+    query.awaitTermination()
+    assert sizes == [1000, 1000, 1000]

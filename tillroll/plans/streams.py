@@ -23,6 +23,7 @@ from tillroll.session import ensure_utc, storage_path
 from tillroll.sources.messages import publish_messages, read_message_stream, read_messages, table_stream
 from tillroll.sources.tables import table_path
 from tillroll.streaming import windows as sw
+from tillroll.streaming.late import late_lines, store_late_lines
 from tillroll.streaming.parse import LINE_FIELDS, parse_messages
 from tillroll.streaming.sinks import append_to_table, latest_per_key, update_log
 
@@ -120,6 +121,14 @@ def approx_window_customers(spark: SparkSession, folder: str, files_per_batch: i
                      files_per_batch).select(*sw.OUTPUT)
 
 
+def late_records(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Records the windowed totals may lack: those earlier than the watermark when they came."""
+    place = _place(spark, folder, "late")
+    lines = parse_messages(_topic_stream(spark, folder, files_per_batch), keep=("timestamp",))
+    store_late_lines(lines, place).awaitTermination()
+    return late_lines(spark, place)
+
+
 def tumbling_country_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sw.tumbling_country_sales(parse_line_messages(spark, folder))
 
