@@ -1,18 +1,18 @@
-"""Main text of web pages: the article a page marks, or else what it doesn't share with its neighbours on the site.
-
-Where the markup names the article, its lines are the text.  Other pages are put in
-order of host and path, so each has its nearest URLs beside it.  The text lines of a
-page and of the nearest one that isn't a copy of it are aligned by their longest common
-subsequence, and the shared ones go: menus, notices and footers repeat from page to
-page.  A copy shares the article too, so it can't tell the two apart.  Lines marked as
-furniture go in any case.
+"""Main text of web pages: what a page doesn't share with its neighbours on the site.
+
+Pages are put in order of host and path, so each has its nearest URLs beside it.  The
+text lines of a page and of the nearest one that isn't a copy of it are aligned by their
+longest common subsequence, and the shared ones go: menus, notices and footers repeat
+from page to page.  A copy shares the article too, so it can't tell the two apart.  A
+shared line stays if its section has lines of its own, as articles quote each other.
+
+Not everything beside an article repeats, so lines that the markup names as furniture go
+as well, and where it names the article, those outside it.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -23,20 +23,29 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.url_filter import url_host, url_path
 
+#: Comments, elements without text, declarations and tags.  In a tag quotes count only after an equals sign.
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea)\b.*?(?:</\1\s*>|\Z)"
-                    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.I | re.S)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+                    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.I | re.S)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that part a page into sections, rather than a section into lines.
+SECTIONS = frozenset("div section article main aside nav header footer form td figure".split())
 ARTICLE = frozenset("article main".split())
+PAGE = frozenset("html body".split())
 FURNITURE = frozenset("nav footer aside form button select menu dialog iframe object svg".split())
-#: Words in a class, id or role that mark furniture.
+#: Classes, ids and roles of furniture, on their own or after another word: menu, top-menu.
 FURNITURE_NAMES = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent "
-                            "cookie cookies disclaimer footer form header login menu nav navbar navigation newsletter notice "
-                            "notices popup promo promotion related replies reply respond search share sharing sidebar social "
-                            "sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
-ARTICLE_NAMES = frozenset("article main".split())
+                            "cookie cookies disclaimer login menu nav navbar navigation newsletter notice notices popup promo "
+                            "promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored "
+                            "subscribe toolbar widget widgets complementary contentinfo".split())
+#: Whatever these words are put before belongs to furniture: comment-list, related-posts.
+OWNER_NAMES = frozenset("ad ads advert comment comments cookie newsletter related sidebar".split())
+#: These name a part of whatever the word before them is, so they are furniture alone or as part of the site.
+PART_NAMES, SITE_NAMES = frozenset("header footer form".split()), frozenset("site page global masthead".split())
+#: First words that say what an element has or lacks, not what it is.
+STATE_NAMES = frozenset("no has with without is not hide show".split())
 #: A page is a copy of another that leaves less than this part of its characters.
 COPY_REST = 0.2
 
@@ -44,6 +53,16 @@ COPY_REST = 0.2
 class Line(NamedTuple):
     text: str
     place: str  # article, furniture, or open where the markup doesn't tell
+    section: int  # 0: in none
+
+
+def names_furniture(name: str) -> bool:
+    """Whether a whole class, id or role, in lower case, marks furniture."""
+    words = re.split("[-_]+", name)
+    first, last = words[0], words[-1]
+    if first in STATE_NAMES:
+        return False
+    return last in FURNITURE_NAMES or first in OWNER_NAMES or last in PART_NAMES and (name == last or first in SITE_NAMES)
 
 
 def page_lines(html: str | None) -> list[Line]:
@@ -51,11 +70,12 @@ def page_lines(html: str | None) -> list[Line]:
     lines: list[Line] = []
     parts: list[str] = []
     open_tags: list[tuple[str, str]] = []  # only those that change the place, and tags of their name inside them
-    place, at = "open", 0
+    sections: list[tuple[str, int]] = []
+    place, at, made = "open", 0, 0
 
     def end_block():
         if text := " ".join(unescape("".join(parts)).split()):
-            lines.append(Line(text, place))
+            lines.append(Line(text, place, sections[-1][1] if sections else 0))
         parts.clear()
 
     html = html or ""
@@ -72,6 +92,9 @@ def page_lines(html: str | None) -> list[Line]:
         if tag[2]:  # an end tag closes what it opened, with all inside
             if name not in INLINE:
                 end_block()
+            if any(name == opened for opened, _ in sections):
+                while sections.pop()[0] != name:
+                    pass
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == name:
                     end_block()
@@ -79,14 +102,17 @@ def page_lines(html: str | None) -> list[Line]:
                     del open_tags[i:]
                     break
             continue
-        names = {w for m in NAMED.finditer(tag[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+        names = {word for m in NAMED.finditer(tag[4]) for word in (m[1] or m[2] or m[3] or "").lower().split()}
         inside = place
-        if name in FURNITURE or names & FURNITURE_NAMES or name == "header" and place != "article":
+        if name in ARTICLE or names & ARTICLE:
+            inside = "article" if place == "open" else place
+        elif name in FURNITURE or name == "header" and place != "article" or name not in PAGE and any(map(names_furniture, names)):
             inside = "furniture"
-        elif place == "open" and (name in ARTICLE or names & ARTICLE_NAMES):
-            inside = "article"
         if name not in INLINE or inside != place:
             end_block()
+        if name in SECTIONS:
+            made += 1
+            sections.append((name, made))
         if name not in VOID and (inside != place or any(name == t for t, _ in open_tags)):
             open_tags.append((name, place))
             place = inside
@@ -95,34 +121,29 @@ def page_lines(html: str | None) -> list[Line]:
     return lines
 
 
-def _numbered(lines: list[str]) -> list[tuple[str, int]]:
-    seen: Counter[str] = Counter()
-    numbered = []
-    for line in lines:
-        seen[line] += 1
-        numbered.append((line, seen[line]))
-    return numbered
-
-
 def shared_lines(page: list[str], other: list[str]) -> set[int]:
     """Positions in ``page`` of a longest common subsequence of the two.
 
-    The k-th time a line occurs can only match its k-th time in the other, so every
-    line has one partner at most and the subsequence is the longest increasing one.
+    A row of bits per line of ``page``, one for each line of ``other``: a zero stands
+    where the subsequence of the beginnings up to there grows by one.  A row follows
+    from the one above in a few operations on whole numbers.
     """
-    there = {line: i for i, line in enumerate(_numbered(other))}
-    matches = [(i, there[line]) for i, line in enumerate(_numbered(page)) if line in there]
-    ends: list[int] = []           # smallest last partner of a subsequence of each length
-    last: list[int] = []           # which match that is
-    before: list[int | None] = []  # match in front of each match
-    for n, (_, partner) in enumerate(matches):
-        length = bisect_left(ends, partner)
-        before.append(last[length - 1] if length else None)
-        ends[length:length + 1], last[length:length + 1] = [partner], [n]
-    chosen, n = set(), last[-1] if last else None
-    while n is not None:
-        chosen.add(matches[n][0])
-        n = before[n]
+    places: dict[str, int] = {}
+    for place, line in enumerate(other):
+        places[line] = places.get(line, 0) | 1 << place
+    common = [i for i, line in enumerate(page) if line in places]
+    everything = (1 << len(other)) - 1
+    rows = [everything]
+    for i in common:
+        above = rows[-1]
+        matches = above & places[page[i]]
+        rows.append((above + matches | above - matches) & everything)
+    chosen, before = set(), everything
+    for i, row, above in zip(reversed(common), reversed(rows), reversed(rows[:-1])):
+        grown = ~row & before
+        if grown.bit_count() > (~above & before).bit_count():  # this line is part of it, matched where it last grew
+            chosen.add(i)
+            before = (1 << grown.bit_length() - 1) - 1
     return chosen
 
 
@@ -132,14 +153,16 @@ def marked_text(lines: list[Line]) -> str | None:
     return "\n".join(marked) if marked else None
 
 
-def open_text(lines: list[Line], other: list[Line] | None = None) -> str:
-    """The lines that aren't furniture, without those shared with the other page."""
-    shared = shared_lines([line.text for line in lines], [line.text for line in other]) if other else ()
-    return "\n".join(line.text for i, line in enumerate(lines) if line.place != "furniture" and i not in shared)
+def own_text(lines: list[Line], other: list[Line] | None = None) -> str:
+    """The lines that aren't furniture, without the sections shared with the other page."""
+    shared = shared_lines([line.text for line in lines], [line.text for line in other]) if other else set()
+    own = {line.section for i, line in enumerate(lines) if line.section and i not in shared}
+    left = [line for i, line in enumerate(lines) if line.place != "furniture" and (i not in shared or line.section in own)]
+    return marked_text(left) or marked_text(lines) or "\n".join(line.text for line in left)
 
 
 def is_copy(rest: str, lines: list[Line]) -> bool:
-    return len(rest) < COPY_REST * len(open_text(lines))
+    return len(rest) < COPY_REST * len(own_text(lines))
 
 
 class Site:
@@ -160,13 +183,13 @@ class Site:
             yield id, url, ""
             return
         marked = marked_text(lines)
-        rests = [open_text(lines, other) for other in self.before]
+        rests = [own_text(lines, other) for other in self.before]
         different = next((i for i, rest in enumerate(rests) if not is_copy(rest, lines)), None)
         if different is not None:
             for i, u, waited, _ in self.waiting:
-                yield i, u, open_text(waited, lines)
+                yield i, u, own_text(waited, lines)
             self.waiting, self.known = [], {}
-        if marked is not None:
+        if marked is not None and different is None:
             yield id, url, marked
         elif different is not None or len(rests) == 2:
             yield id, url, rests[different] if different is not None else max(rests, key=len)
@@ -174,13 +197,13 @@ class Site:
             lines = [self.known.setdefault(line, line) for line in lines]
             if self.waiting and not self.waiting[-1][3]:
                 i, u, waited, _ = self.waiting[-1]
-                self.waiting[-1] = i, u, waited, open_text(waited, lines)
+                self.waiting[-1] = i, u, waited, own_text(waited, lines)
             self.waiting.append((id, url, lines, rests[0] if rests else ""))
         self.before = [lines, *(self.before[:1] if different == 0 else self.before[1:])]
 
     def end(self) -> Iterator[tuple[object, str, str]]:
         for id, url, lines, rest in self.waiting:
-            yield id, url, rest or open_text(lines)
+            yield id, url, rest or own_text(lines)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
