@@ -120,16 +120,41 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_report(table.limit(0)).count() == 0
 
 
-def test_rates_are_exponential_in_size_up_to_the_limit():
+def test_rates_are_exponential_in_size_up_to_the_limit(spark):
     size, count = np.array([0.0, 1, 5, 20, 100]), np.array([3, 50, 20, 10, 2])
-    for share in (0.01, 0.5, 1, 1.4, 1.9, 2):
-        rate = mixing.balanced_rates(size, count, share * (size @ count))
-        assert rate @ (size * count) == pytest.approx(share * (size @ count)) and rate.max() <= 2 + 1e-9
-        free = (rate < 2 - 1e-9) & (size > 0)
-        assert np.ptp(np.log(rate[free]) / size[free]) < 1e-9 if free.any() else share == 2
+    shares = {None: 0.01, "a": 0.5, "b": 1, "c": 1.4, "d": 1.9, "e": 2}
+    cells = spark.createDataFrame([(name, int(s), int(n)) for name in shares for s, n in zip(size, count)], "source string, size long, n long")
+    targets = spark.createDataFrame([(name, float(share * (size @ count))) for name, share in shares.items()], "source string, target double")
+    exponents = dict(map(tuple, mixing.balanced_exponents(cells, targets).collect()))
+    assert set(exponents) == set(shares)
+    for name, share in shares.items():
+        rate = np.minimum(np.exp(exponents[name] * size), 2)
+        assert rate @ (size * count) == pytest.approx(share * (size @ count), rel=1e-6)
         assert share in (1, 2) or np.ptp(rate[size > 0]) > 0.1
 
 
+def test_source_weights_and_the_limit(spark):
+    # 700 words in all, so 1050 to give: 5, 2, 1 and again 5 thirteenths of them, but a source gives at most twice its own
+    held = {"a": 100, "b": 200, "c": 300, None: 100}
+    table = spark.createDataFrame([(name, size) for name, size in held.items()], "source string, source_size long")
+    given = {r["source"]: r["target"] for r in mixing.source_targets(table, (5, 2, 1), 1.5).collect()}
+    left = 1050 - 200 - 200  # a and the null source are full
+    assert given == pytest.approx({"a": 200, None: 200, "b": 400, "c": left - 400})
+    alone = mixing.source_targets(table.filter("source IN ('b', 'c')"), (5, 2, 1), 0.5).collect()
+    assert {r["source"]: r["target"] for r in alone} == pytest.approx({"b": 250 * 5 / 7, "c": 250 * 2 / 7})
+
+
+def test_languages_never_learned_are_foreign(spark):
+    draw = random.Random(4)
+    words = {"en": "the and that with from this they".split(), "de": "der und nicht mit auch eine werden".split()}
+    rows = [(i, " ".join(draw.choices(words[lang], k=15)), lang) for i, lang in enumerate(draw.choices(list(words), k=200))]
+    rows += [(900, "Это русский текст о погоде и природе", None), (901, "今天天气很好，我们去公园散步吧", None), (902, "7 -", "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r for r in language.identify(table).collect()}
+    assert {i for i, r in found.items() if r["foreign"]} == {900, 901} and found[900]["ambiguous"] and found[901]["ambiguous"]
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == set(range(200))
+
+
 def test_language_on_held_out_texts(spark):
     draw = random.Random(4)
     words = {"en": "the and that with from this they".split(), "de": "der und nicht mit auch eine werden".split(),
@@ -238,3 +263,24 @@ def test_headers_and_full_licenses_are_found(spark):
     found = {r["doc_id"]: r["license"] for r in
              licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert found == {1: "GPL-2.0", 2: "GPL-2.0", 3: "GPL-3.0", 4: "GPL-2.0", 5: "GPL-3.0", 6: "GPL-3.0", 7: "Apache-2.0", 8: "LGPL-3.0", 9: None}
+
+
+def test_pipeline_applies_every_stage(spark, tmp_path):
+    draw = random.Random(6)
+    words = "the and that with from this they was for are".split() + [f"word{i}" for i in range(300)]
+    prose = lambda n=80: " ".join(draw.choices(words, k=n))
+    leaked, copied = prose(12), prose()
+    rows = [(i, prose(), "en", "ab"[i % 2]) for i in range(60)]
+    rows += [(100, copied, "en", "a"), (101, copied, "en", "b"), (102, prose() + " " + leaked + " end", "en", "a"),
+             (103, "Это русский текст о погоде и природе", None, "a"), (104, None, "en", "a"), (105, "", "en", None)]
+    schema = "doc_id long, text string, lang string, source string, _text int, leaks int, row int"
+    docs = spark.createDataFrame([(*row, 1, 2, 3) for row in rows], schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("x", leaked)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    taken = Counter(r["doc_id"] for r in mixed.collect())
+    assert mixed.columns == docs.columns and mixed.filter("_text = 1 AND leaks = 2 AND row = 3").count() == sum(taken.values())
+    assert set(taken) <= {*range(60), 100} and max(taken.values()) <= 2
+    # half as many words again as are left after the first three stages
+    sizes = {i: len(text.split()) for i, text, *_ in rows if text}
+    assert sum(sizes[i] * n for i, n in taken.items()) == pytest.approx(1.5 * sum(sizes[i] for i in [*range(60), 100]), rel=0.02)

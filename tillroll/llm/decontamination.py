@@ -227,5 +227,5 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **settings) -> DataFrame:
     """The documents that hold no window of the benchmark, columns as before."""
-    return (find_leaks(docs, benchmark, text=text, into="_leaks", **settings)
-            .filter(F.size("_leaks.spans") == 0).drop("_leaks"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
+    return find_leaks(packed, benchmark, **settings).filter(F.size("leaks.spans") == 0).select("row.*")

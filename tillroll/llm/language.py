@@ -4,6 +4,9 @@ Each language has a codeword of bits, and each bit a binary classifier over
 character 3-grams (log-odds of the languages with a 1 against those with a 0).
 A text gets the language whose codeword costs least, each bit weighing by how well
 its classifier separates its two sides, so that a few wrong bits are outvoted.
+
+Every text is nearest to some codeword, even one in a language never learned.  Such a
+text is made of 3-grams that its nearest language hardly uses, and is marked foreign.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ BUCKETS = 1 << 14
 EXHAUSTIVE = 6
 #: A text whose two best languages are nearer than this in probability is ambiguous.
 AMBIGUOUS = 0.1
+#: A text is foreign if its 3-grams are less usual than this, from 0 (random ones) to 1 (those of the language's own texts).
+FOREIGN = 0.4
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -52,11 +57,13 @@ class LanguageModel:
     codes: np.ndarray    # language x bit
     weights: np.ndarray  # bit x bucket: log-odds of a 3-gram
     scale: np.ndarray    # bit: usual size of a margin
+    usage: np.ndarray    # language x bucket: log share of a 3-gram
+    foreign: np.ndarray  # language: mean log share below which a text isn't in it
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, its probability, and whether the runner-up is about as likely."""
+    def predict(self, text: str | None) -> tuple[str, float, bool, bool]:
+        """Language, its probability, whether the text may as well be in another one, and whether in none of them."""
         if not self.languages or not has_letter(text):
-            return UNDETERMINED, 0.0, False
+            return UNDETERMINED, 0.0, False, False
         counts = gram_counts(text)
         margins = self.weights @ counts / counts.sum()
         # logistic loss of each bit, in units of the usual margin, over as many grams as give real evidence
@@ -66,7 +73,9 @@ class LanguageModel:
         chance /= chance.sum()
         best = int(np.argmax(chance))
         rest = np.delete(chance, best)
-        return self.languages[best], float(chance[best]), bool(len(rest) and chance[best] - rest.max() < AMBIGUOUS)
+        foreign = bool(self.usage[best] @ counts / counts.sum() < self.foreign[best])
+        close = bool(len(rest) and chance[best] - rest.max() < AMBIGUOUS)
+        return self.languages[best], float(chance[best]), close or foreign, foreign
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -93,24 +102,26 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     languages = sorted(rows["label"].unique())
     table = np.zeros((len(languages), BUCKETS))
     table[rows["label"].map({name: i for i, name in enumerate(languages)}).to_numpy(int), rows["bucket"].to_numpy(int)] = rows["share"]
-    if len(languages) < 2:  # nothing to tell apart
-        return LanguageModel(languages, np.ones((len(languages), 1)), np.zeros((1, BUCKETS)), np.ones(1))
     table = table / table.sum(axis=1, keepdims=True) + 1e-6
+    usage = np.log(table)
+    foreign = FOREIGN * (table * usage).sum(axis=1) + (1 - FOREIGN) * usage.mean(axis=1)
+    if len(languages) < 2:  # nothing to tell apart
+        return LanguageModel(languages, np.ones((len(languages), 1)), np.zeros((1, BUCKETS)), np.ones(1), usage, foreign)
     codes = codewords(len(languages))
     ones, zeros = (codes.T > 0).astype(float), (codes.T < 0).astype(float)
     weights = np.log(ones @ table / ones.sum(axis=1, keepdims=True)) - np.log(zeros @ table / zeros.sum(axis=1, keepdims=True))
     expected = table @ weights.T * codes  # margin of each language's usual text, bit by bit
-    return LanguageModel(languages, codes, weights, np.maximum(np.abs(expected).mean(axis=0), 1e-9))
+    return LanguageModel(languages, codes, weights, np.maximum(np.abs(expected).mean(axis=0), 1e-9), usage, foreign)
 
 
 def detect(model: LanguageModel, text: Column) -> Column:
-    """``lang_pred`` (``und`` for a text that is null or has no letter), ``score`` (0 to 1) and ``ambiguous``."""
+    """``lang_pred`` (``und`` for a text that is null or has no letter), ``score`` (0 to 1), ``ambiguous`` and ``foreign``."""
     shared = model
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean, foreign boolean")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.predict(t) for t in texts], columns=["lang_pred", "score", "ambiguous"])
+            yield pd.DataFrame([shared.predict(t) for t in texts], columns=["lang_pred", "score", "ambiguous", "foreign"])
 
     return of(text)
 
@@ -122,7 +133,7 @@ def held_out(id: Column) -> Column:
 
 def identify(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Language of every text, learned from the labels outside the held-out third:
-    ``id, held_out, lang_pred, score, ambiguous``, one row per input row."""
+    ``id, held_out, lang_pred, score, ambiguous, foreign``, one row per input row."""
     model = train(docs.filter(~held_out(F.col(id))), text, lang)
     found = docs.select(F.col(id), held_out(F.col(id)).alias("held_out"), detect(model, F.col(text)).alias("found"))
     return found.select(id, "held_out", "found.*")

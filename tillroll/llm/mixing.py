@@ -3,9 +3,11 @@
 Rates come from entropy balancing: of all document rates up to the most copies that
 give the words asked for, take the ones nearest to "every document once" in relative
 entropy.  They are exponential in the document's size up to that limit, so long
-documents make up most of the difference, and one exponent per source is solved for.
-A source is solved from its histogram of sizes, whose length grows with the square
-root of its words at most, so no source is ever gathered whole.
+documents make up most of the difference.  The exponents, one per source, are where the
+dual problem has its optimum; Newton steps find it, each from sums that Spark takes over
+the histograms of sizes.  Rates are then rounded to whole copies, source by source, from
+the same histogram.  Its length grows with the square root of the source's words at
+most, so no source is ever gathered whole.
 """
 
 from __future__ import annotations
@@ -15,9 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_root
+
 MOST_COPIES = 2
 #: Documents of one source and size are numbered in so many separate groups, so that copies of one text don't meet in one task.
 SPREAD = 32
+#: Words a source's rates may miss of its target, as a share, before they are rounded; and most steps to get there.
+TOLERANCE, STEPS = 1e-7, 60
 
 
 def word_count(text: Column) -> Column:
@@ -51,21 +57,41 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float) -
                     .otherwise(F.least("room", F.col("level") * F.col("weight"))).alias("target")))
 
 
-def balanced_rates(size: np.ndarray, count: np.ndarray, words: float) -> np.ndarray:
-    """Rates exp(b * size), ``MOST_COPIES`` at most, whose documents add up to ``words``; b is found by bisection."""
-    if not size @ count or words <= 0:
-        return np.zeros(len(size))
-
-    def rates(b: float) -> np.ndarray:
-        return np.exp(np.minimum(b * size, np.log(MOST_COPIES)))
+def balanced_exponents(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """``source, exponent`` such that rates exp(exponent * size), ``MOST_COPIES`` at most, give each source its ``target``.
 
-    low, high = -1.0, np.log(MOST_COPIES) / size[size > 0].min()  # at the upper end every document with words is full
-    while rates(low) @ (size * count) > words:
-        low *= 2
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if rates(middle) @ (size * count) < words else (low, middle)
-    return rates(high)
+    ``cells`` counts the documents ``n`` of each ``source`` and ``size``.  The dual's
+    gradient is the words still missing and its curvature their change with the
+    exponent.  A step that leaves the range known to hold the optimum, as the limit on
+    copies can cause, goes to the range's middle instead.  Every step is checkpointed,
+    so a lost executor repeats one at most.  A source without words has no exponent.
+    """
+    shared_root(cells.sparkSession)
+    cells = cells.filter("size > 0").checkpoint()
+    full = F.log(F.lit(float(MOST_COPIES))) / F.min("size")  # every document with words is taken as often as may be
+    ranges = cells.groupBy(F.col("source").alias("of")).agg((F.lit(-700.0) / F.min("size")).alias("low"), full.alias("high"),
+                                                             F.sum(F.col("n") * F.col("size")).alias("held"))
+    same = F.col("source").eqNullSafe(F.col("of"))
+    state = targets.join(ranges, same).select(
+        F.col("of"), "target", "low", "high",
+        F.when(F.col("target") < MOST_COPIES * F.col("held") * (1 - TOLERANCE), 0.0).otherwise(F.col("high")).alias("exponent")).checkpoint()
+    rate = F.least(F.exp(F.col("exponent") * F.col("size")), F.lit(float(MOST_COPIES)))
+    words = F.col("n") * F.col("size") * rate
+    for _ in range(STEPS):
+        sums = cells.join(state, same).groupBy("of", "target", "low", "high", "exponent").agg(
+            F.sum(words).alias("words"), F.sum(F.when(rate < MOST_COPIES, words * F.col("size")).otherwise(0.0)).alias("curvature"))
+        missing = F.col("target") - F.col("words")
+        sums = sums.withColumns({"low": F.when(missing > 0, F.col("exponent")).otherwise(F.col("low")),
+                                 "high": F.when(missing > 0, F.col("high")).otherwise(F.col("exponent")),
+                                 "newton": F.col("exponent") + F.try_divide(missing, F.col("curvature")),
+                                 "done": F.abs(missing) <= TOLERANCE * F.col("target")})
+        inside = (F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high"))
+        step = (F.when(F.col("done"), F.col("exponent")).when(inside, F.col("newton"))
+                .otherwise((F.col("low") + F.col("high")) / 2))
+        state = sums.select("of", "target", "low", "high", step.alias("exponent"), "done").checkpoint()
+        if state.filter("NOT done").isEmpty():
+            break
+    return state.select(F.col("of").alias("source"), "exponent")
 
 
 def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray) -> np.ndarray:
@@ -85,7 +111,9 @@ def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray) -> np.nd
 def _allocate(cells: pd.DataFrame) -> pd.DataFrame:
     cells = cells.sort_values(["size", "part"], ignore_index=True)
     size, count = cells["size"].to_numpy(float), cells["n"].to_numpy()
-    cells["k"] = whole_copies(size, count, balanced_rates(size, count, float(cells["target"].iloc[0])))
+    exponent = float(cells["exponent"].iloc[0])
+    rates = np.zeros(len(size)) if np.isnan(exponent) else np.exp(np.minimum(exponent * size, np.log(MOST_COPIES)))
+    cells["k"] = whole_copies(size, count, rates)
     return cells[["source", "size", "part", "n", "k", "source_size", "target"]].set_axis(
         ["of", "cell", "in_part", "n", "k", "source_size", "target"], axis=1)
 
@@ -100,13 +128,16 @@ def with_copies(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5,
     a source of its own, each of several repeated rows is a document, and an empty
     table gives an empty result.
     """
+    shared_root(docs.sparkSession)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).alias("source"),
                        size.alias("size"), F.xxhash64(F.col(id)).alias("order"))
     rows = rows.withColumn("part", F.pmod("order", F.lit(SPREAD)).cast("int"))
-    cells = rows.groupBy("source", "size", "part").agg(F.count("*").alias("n"))
+    cells = rows.groupBy("source", "size", "part").agg(F.count("*").alias("n")).checkpoint()
     totals = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
-    targets = source_targets(totals, weights, share).withColumnRenamed("source", "of")
-    plan = (cells.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").groupBy("source")
+    targets = source_targets(totals, weights, share).checkpoint()
+    exponents = balanced_exponents(cells.groupBy("source", "size").agg(F.sum("n").alias("n")), targets)
+    known = (targets.withColumnRenamed("source", "of").join(exponents, F.col("of").eqNullSafe(F.col("source")), "left").drop("source"))
+    plan = (cells.join(known, F.col("source").eqNullSafe(F.col("of"))).drop("of").groupBy("source")
             .applyInPandas(_allocate, "of string, cell long, in_part int, n long, k long, source_size long, target double"))
     numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("order")))
     same = F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("cell")) & (F.col("part") == F.col("in_part"))

@@ -190,7 +190,7 @@ def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2, id: str =
     nodes = with_roots(rows.groupBy("fp").agg(F.min("order").alias("least")), distance)
     kept = nodes.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.id").alias("_id"), F.col("least.hash").alias("_hash"))
     # Rows with the same id and text are in one group, so one of them is enough.
-    first = F.row_number().over(Window.partitionBy(id, "_text").orderBy("_text"))
-    return (docs.withColumn("_text", F.xxhash64(text))
-            .join(kept, F.col(id).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
-            .withColumn("_first", first).filter("_first = 1").drop("_first", "_text"))
+    first = F.row_number().over(Window.partitionBy("id", "hash").orderBy("hash"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("hash"))
+    return (packed.join(kept, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")), "left_semi")
+            .withColumn("first", first).filter("first = 1").select("row.*"))
