@@ -19,14 +19,16 @@ from tillroll.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without text in any language go; the model learns from the labels present.
+    """Documents in a language that no label names go, and those without text in any.
 
-    Without any label no language is known, and every text with a letter stays.
+    The model learns from the labels present.  Without any label no language is known,
+    and every text with a letter stays.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(language.detect(model, F.col("text"))["lang_pred"] != language.UNDETERMINED)
+    found = language.detect(model, F.col("text"))
+    return docs.filter((found["lang_pred"] != language.UNDETERMINED) & ~found["foreign"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
