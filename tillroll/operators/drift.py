@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranks import with_rows_below
+from tillroll.session import computed_once
 
 # Shares below this count as this, so that an empty range gives a finite index.
 LEAST_SHARE = 0.0001
@@ -19,7 +20,7 @@ def feature_drift(reference: DataFrame, live: DataFrame, features: list[str]) ->
         long = df.select(*[F.col(c).cast("double").alias(c) for c in features]).unpivot([], features, "Feature", "_v")
         return long.groupBy("Feature", "_v").agg(F.count(F.lit(1)).alias(name))
 
-    known = counts(reference, "_n")
+    known = computed_once(counts(reference, "_n"))
     total = known.groupBy("Feature").agg(F.sum("_n").alias("_all"))
     ranked = with_rows_below(known.where(F.col("_v").isNotNull()), "_v", "_n", "_below", ["Feature"]).join(total, "Feature")
     # A value is a cut if the rows at or below it reach a tenth that the rows below it don't.

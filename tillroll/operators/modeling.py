@@ -32,6 +32,7 @@ from tillroll.operators.estimates import regression_metrics
 from tillroll.operators.ranks import number_labels
 from tillroll.operators.reports import top_n
 from tillroll.schemas import FEATURE_KEY, FEATURES, TARGET
+from tillroll.session import computed_once
 
 MODEL_NAMES = ["LinearRegression", "RandomForest", "GradientBoosting"]
 PREDICTION_COLUMNS = {"LinearRegression": "LR_Prediction", "RandomForest": "RF_Prediction",
@@ -52,7 +53,7 @@ MIN_R2, MAX_RMSE = 0.80, 200.0
 def encode_labels(features: DataFrame) -> DataFrame:
     """Index of every label in code-point order, per column; a null Country gets
     the index after the last label (the slot unseen and null labels share)."""
-    out = None
+    out, features = None, computed_once(features.select(*LABEL_COLUMNS).distinct())
     for col in LABEL_COLUMNS:
         labels = features.select(F.col(col).alias("Label")).where(F.col("Label").isNotNull()).distinct()
         indexed = number_labels(labels, "Label", "Index").select(F.lit(col).alias("Column"), "Label", "Index")

@@ -26,7 +26,7 @@ from tillroll.operators.estimates import error_report, residual_histogram, with_
 from tillroll.operators.features import demand_features
 from tillroll.plans.common import LEDGER_TABLE, ledger, table
 from tillroll.schemas import FEATURE_KEY, FEATURES, TARGET
-from tillroll.session import storage_path
+from tillroll.session import computed_once, storage_path
 from tillroll.sources.tables import publish_table, qualified_path, read_published, table_path, table_snapshot
 
 
@@ -49,7 +49,7 @@ def new_run_id() -> str:
 
 
 def split_features(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.time_split(demand_features(ledger(spark, folder)))
+    return mdl.time_split(computed_once(demand_features(ledger(spark, folder))))
 
 
 def train(spark: SparkSession, folder: str, params: dict | None = None,
@@ -197,9 +197,9 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     place = f"{model_base(spark, folder)}/drift_features"
     publish_table(split_features(spark, folder), place)  # read four times below
     labelled = read_published(spark, place)
-    rows = labelled.where("Split = 'train'")
+    rows, encoded = labelled.where("Split = 'train'"), computed_once(mdl.encode_labels(labelled))
     for column, index in mdl.LABEL_COLUMNS.items():
-        labels = mdl.encode_labels(labelled).where(F.col("Column") == column).select(
+        labels = encoded.where(F.col("Column") == column).select(
             F.col("Label").alias("_label"), F.col("Index").alias(index))
         rows = rows.join(labels, F.col(column).eqNullSafe(F.col("_label")), "left").drop("_label")
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import getpass
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _STORAGE_KEY = "spark.checkpoint.dir"
 # Runtime setting that names the storage folder, before the cluster's own.
@@ -41,6 +42,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder, for results that are used several times.
+
+    Later steps read them back instead of repeating the work, and after a lost executor
+    nothing before them is run again.
+    """
+    path = storage_path(df.sparkSession, "intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def storage_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, under this package's own subfolder and
     version: stored models, tables and checkpoints written by one version are
