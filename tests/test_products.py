@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import drift, forecast, prepare, products
+from tillroll.operators import drift, forecast, prepare, products, reports, stock
 from tillroll.plans import intake
 from tillroll.sources.csv import read_raw_csv, write_csv
 
@@ -71,3 +71,18 @@ def test_removing_copies_twice_removes_nothing_more(spark, odd):
     assert prepare.distinct_lines(once).where("Copies > 1").count() == 0
     summary = prepare.removed_copies(once).first()
     assert summary.RowsBefore == tx.count() > summary.RowsAfter == once.count()
+
+
+def test_restated_lines_split_no_product(spark, sf0001):
+    tx = spark.read.parquet(f"{sf0001}/ledger_lines.parquet")
+    master = stock.product_master(tx)
+    restated = stock.restated_lines(tx, master)
+    assert restated.schema == tx.schema and restated.count() == tx.count()
+    again = stock.product_master(restated)
+    assert again.where("Spellings != 1").isEmpty() and again.drop("Spellings").exceptAll(master.drop("Spellings")).isEmpty()
+
+
+def test_heatmap_metrics(spark, sf0001):
+    tx = spark.read.parquet(f"{sf0001}/ledger_lines.parquet")
+    whole = {m: sum(sum(row[2:]) for row in reports.heatmap_pivot(tx, m).collect()) for m in reports.HEATMAP_METRICS}
+    assert whole["lines"] == tx.count() and whole["quantity"] == tx.agg(F.sum("Quantity")).first()[0]

@@ -193,8 +193,13 @@ def sales_heatmap(tx: DataFrame) -> DataFrame:
 HOURS = list(range(24))
 
 
-def heatmap_pivot(tx: DataFrame) -> DataFrame:
-    """Always 7 weekday rows (Monday = 0) by 24 hour columns h00..h23 of revenue, 0 when empty.
+HEATMAP_METRICS = {"revenue": lambda: money_sum(), "quantity": lambda: F.sum("Quantity"), "lines": lines}
+
+
+def heatmap_pivot(tx: DataFrame, metric: str = "revenue") -> DataFrame:
+    """Always 7 weekday rows (Monday = 0) by 24 hour columns h00..h23 of a metric, 0 when empty.
+
+    ``metric`` is ``revenue``, ``quantity`` or ``lines``.
 
     The pivot lists its 24 values, so Spark needs no pass to discover them and
     aggregates (weekday, hour) partially before the shuffle.  A 7-row weekday
@@ -204,7 +209,7 @@ def heatmap_pivot(tx: DataFrame) -> DataFrame:
     cells = (tx.withColumn("Hour_", F.hour("InvoiceDate"))
              .groupBy(day_of_week("InvoiceDate").alias("DayOfWeek"))
              .pivot("Hour_", HOURS)
-             .agg(money_sum()))
+             .agg(HEATMAP_METRICS[metric]()))
     # A Monday plus n days names weekday n.
     days = spark.range(7).select(F.col("id").cast("int").alias("DayOfWeek")).withColumn(
         "DayName", day_name(F.date_add(F.lit("2024-01-01").cast("date"), F.col("DayOfWeek"))))

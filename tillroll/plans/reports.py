@@ -76,8 +76,8 @@ def sales_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return rep.sales_heatmap(ledger(spark, folder))
 
 
-def heatmap_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.heatmap_pivot(ledger(spark, folder))
+def heatmap_pivot(spark: SparkSession, folder: str, metric: str = "revenue") -> DataFrame:
+    return rep.heatmap_pivot(ledger(spark, folder), metric)
 
 
 def kpis(spark: SparkSession, folder: str) -> DataFrame:
