@@ -13,39 +13,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_of_week, iso_week
-from tillroll.functions.money import money_double, money_sum, round2
-from tillroll.operators.reports import price_mean, top_n
+from tillroll.functions.money import line_units, money_double, price_units, round2, units_to_money
+from tillroll.operators.reports import top_n
 
 
-def _first_description():
-    """Description of the earliest line by InvoiceDate, then Description; nulls skipped."""
-    order = F.when(F.col("Description").isNotNull(), F.struct("InvoiceDate", "Description"))
-    return F.min_by("Description", order)
+def product_invoices(tx: DataFrame) -> DataFrame:
+    """``StockCode, Country, Date, InvoiceNo, CustomerID`` with exact sums and the first description with its time.
+
+    The rows of two sets of lines, put together, stand for both sets.
+    """
+    described = F.when(F.col("Description").isNotNull(), F.struct("InvoiceDate", "Description"))
+    return tx.groupBy("StockCode", "Country", F.to_date("InvoiceDate").alias("Date"), "InvoiceNo", "CustomerID").agg(
+        F.sum("Quantity").alias("Quantity"), F.sum(line_units().cast("decimal(20,0)")).cast("decimal(28,0)").alias("Units"),
+        F.sum(price_units().cast("decimal(20,0)")).cast("decimal(28,0)").alias("PriceUnits"),
+        F.count(price_units()).alias("Prices"), F.min(described).alias("First"))
 
 
-def product_day_lines(tx: DataFrame) -> DataFrame:
-    """One row per StockCode, Country and Date with exact sums and distinct counts.
+def product_days(invoices: DataFrame) -> DataFrame:
+    """One row per StockCode, Country and Date, from :func:`product_invoices`.
 
-    Picking a description is a string-valued aggregate, which Spark can only
-    run sort-based; the sums and distinct counts can run hash-based.  So the
-    two are separate aggregations (the description one over lines that have
-    a description, without the distinct-count row expansion), joined at the
-    product-day grain, which is far smaller than the line grain.
+    The description travels with the sums, so the transactions are read once.
     """
-    keys = ["StockCode", "Country", F.to_date("InvoiceDate").alias("Date")]
-    numbers = tx.groupBy(*keys).agg(
-        F.sum("Quantity").alias("_qty"), money_sum().alias("_rev"), price_mean().alias("_price"),
-        F.count_distinct("InvoiceNo").alias("NumInvoices"),
-        F.count_distinct("CustomerID").alias("UniqueCustomers"))
-    names = tx.where(F.col("Description").isNotNull()).groupBy(*keys).agg(
-        _first_description().alias("Description")).alias("d")
-    n = numbers.alias("n")
-    on = [F.col("n.StockCode").eqNullSafe(F.col("d.StockCode")), F.col("n.Country").eqNullSafe(F.col("d.Country")),
-          F.col("n.Date") == F.col("d.Date")]
-    return n.join(names, on, "left").select("n.*", "d.Description")
-
-
-def _calendar_of(date: str = "Date") -> dict:
+    mean_price = F.sum("PriceUnits").cast("double") / (F.sum("Prices").cast("double") * F.lit(1e4))
+    return invoices.groupBy("StockCode", "Country", "Date").agg(
+        F.sum("Quantity").alias("_qty"), units_to_money(F.sum("Units")).alias("_rev"), mean_price.alias("_price"),
+        F.count_distinct("InvoiceNo").alias("NumInvoices"), F.count_distinct("CustomerID").alias("UniqueCustomers"),
+        F.min("First").alias("_first")).withColumn("Description", F.col("_first.Description")).drop("_first")
+
+
+def calendar_of(date: str = "Date") -> dict:
     d = F.col(date)
     return {"Year": F.year(d), "Month": F.month(d), "WeekOfYear": iso_week(d), "DayOfWeek": day_of_week(d)}
 
@@ -53,17 +49,21 @@ def _calendar_of(date: str = "Date") -> dict:
 def demand_features(tx: DataFrame) -> DataFrame:
     """Feature rows keyed by StockCode, Country, Year, Month, WeekOfYear, DayOfWeek;
     rows with non-positive total quantity are dropped."""
-    cal = _calendar_of()
-    return product_day_lines(tx).where(F.col("_qty") > 0).select(
-        "StockCode", "Country", *[v.alias(k) for k, v in cal.items()],
+    return feature_rows(product_days(product_invoices(tx)))
+
+
+def feature_rows(days: DataFrame) -> DataFrame:
+    """Feature rows from one row per product, country and day."""
+    return days.where(F.col("_qty") > 0).select(
+        "StockCode", "Country", *[v.alias(k) for k, v in calendar_of().items()],
         F.col("_qty").alias("TotalQuantity"), money_double("_rev").alias("TotalRevenue"),
         money_double("_price").alias("AvgUnitPrice"), "NumInvoices", "UniqueCustomers", "Description")
 
 
 def product_daily(tx: DataFrame) -> DataFrame:
     """Daily series per product and country: quantity, revenue, price, invoices, customers."""
-    cal = _calendar_of()
-    return product_day_lines(tx).where(F.col("_qty") > 0).select(
+    cal = calendar_of()
+    return product_days(product_invoices(tx)).where(F.col("_qty") > 0).select(
         "StockCode", "Country", "Date", *[v.alias(k) for k, v in cal.items()],
         F.col("_qty").alias("DailyQty"), money_double("_rev").alias("DailyRevenue"),
         money_double("_price").alias("AvgPrice"), "NumInvoices", "UniqueCustomers", "Description")

@@ -24,8 +24,9 @@ from tillroll.operators.adhoc import run_select as run_select_sql
 from tillroll.operators.prepare import scale_up, with_calendar
 from tillroll.plans.common import LEDGER_TABLE, ledger
 from tillroll.plans.models import table_key, train
-from tillroll.session import storage_path
-from tillroll.sources.tables import publish_table, read_published, register_views
+from tillroll.plans.refresh import refresh
+from tillroll.session import ensure_utc, storage_path
+from tillroll.sources.tables import publish_table, read_published, register_views, table_path
 
 
 def _reports_place(spark: SparkSession, folder: str) -> str:
@@ -43,24 +44,10 @@ def batch_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, f"{place}/country_rank")
 
 
-# Mart name -> builder, as refreshed for the dashboard.
-MARTS = {
-    "daily": rep.daily_mart,
-    "country": lambda tx: rep.country_mart(tx, n=15),
-    "product": lambda tx: rep.top_products(tx, n=20),
-    "weekday_hour": rep.sales_heatmap,
-    "month": rep.monthly_mart,
-}
-
-
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the demand-feature table and the five dashboard marts; returns the features."""
-    tx = ledger(spark, folder)
-    place = _reports_place(spark, folder)
-    publish_table(feat.demand_features(tx), f"{place}/features")
-    for name, build in MARTS.items():
-        publish_table(build(tx), f"{place}/marts/{name}")
-    return read_published(spark, f"{place}/features")
+    """Bring the demand-feature table and the five dashboard marts up to date; returns the features."""
+    ensure_utc(spark)
+    return refresh(spark, table_path(folder, LEDGER_TABLE), _reports_place(spark, folder))
 
 
 def dashboard_slices(spark: SparkSession, folder: str) -> DataFrame:

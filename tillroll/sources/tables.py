@@ -40,14 +40,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, length, modificationTime`` of a table's data files; their content isn't read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", "length", "modificationTime"))
+
+
 def table_snapshot(spark: SparkSession, path: str) -> str:
     """Identity of a table's present content: a digest of its data files' names, sizes and times.
 
     Any file added, removed or rewritten changes it.  Only the listing is read, and
     Spark's file source lists large tables on the executors.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-             .agg(F.count(F.lit(1)), F.sum("length"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))))
+    files = table_files(spark, path).agg(
+        F.count(F.lit(1)), F.sum("length"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
     return hashlib.sha256(repr(tuple(files.first())).encode()).hexdigest()[:16]
 
 
