@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 1024
-QUERY_BLOCK, CANDIDATE_BLOCK = 1_000, 8_000
+#: Rows that meet in one task.  Each candidate is sent once per block of queries.
+QUERY_BLOCK, CANDIDATE_BLOCK = 16_000, 8_000
 
 
 def scaled(vector: Column) -> Column:
