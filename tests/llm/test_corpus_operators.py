@@ -53,9 +53,10 @@ def brute_leaks(texts, items, window):
     return result
 
 
-@pytest.mark.parametrize("block", [8_000_000, 20])
-def test_leaks_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, passage", [(8_000_000, 10_000), (20, 1)])
+def test_leaks_equal_brute_force(spark, monkeypatch, block, passage):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+    monkeypatch.setattr(decontamination, "PASSAGE_WORDS", passage)
     draw = random.Random(5)
     texts = [" ".join(draw.choices(["A", "b", "c", "é", "x-y"], k=draw.randrange(40))) for _ in range(60)] + [None, "", "..", "a b c d " * 500]
     items = [(1, "a b c a b"), (2, "b"), (3, None), (4, ""), (5, "c é c"), (6, "a b c a b"), (7, "zz a")]
@@ -223,9 +224,10 @@ def test_copies_keep_their_article(spark):
 
 def test_backoff_scores_by_hand(spark):
     rows = {r["doc_id"]: r for r in backoff_scores.score_documents(docs(spark, "a b", "a b", "a c", None)).collect()}
-    # 6 words; a starts every text, b follows a twice, c is seen once only and backs off to 0.4 * 1/6
-    assert rows[0]["log_score"] == pytest.approx(np.log(3 / 3) + np.log(2 / 3))
-    assert rows[2]["log_score"] == pytest.approx(np.log(0.4 / 6))
+    # the others: both start with a, and b follows one a of two
+    assert rows[0]["log_score"] == pytest.approx(np.log(2 / 2) + np.log(1 / 2))
+    # c is in no other text, so it counts as one of their four words
+    assert rows[2]["log_score"] == pytest.approx(np.log(2 / 2) + np.log(0.4 * 1 / 4))
     assert (rows[3]["n_words"], rows[3]["mean_log_score"]) == (0, None)
 
 
@@ -233,9 +235,14 @@ def test_backoff_scores_do_not_depend_on_blocks(spark, monkeypatch):
     draw = random.Random(5)
     texts = [" ".join(draw.choices("abcdefgh", k=draw.randrange(30))) for _ in range(200)] + ["", None, " \n", "once only", "é " * 5000]
     words = [["<s>", *(t or "").split()] for t in texts]
-    single, pairs = Counter(w for ws in words if len(ws) > 1 for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
-    total = sum(pairs.values())
-    expected = [sum(np.log(pairs[p] / single[p[0]] if pairs[p] > 1 else 0.4 * single[p[1]] / total) for p in zip(ws, ws[1:])) for ws in words]
+
+    def score(at):
+        others = [ws for i, ws in enumerate(words) if i != at and len(ws) > 1]
+        single, pairs = Counter(w for ws in others for w in ws), Counter(p for ws in others for p in zip(ws, ws[1:]))
+        return sum(np.log(pairs[p] / single[p[0]] if pairs[p] else 0.4 * max(single[p[1]], 1) / pairs.total())
+                   for p in zip(words[at], words[at][1:]))
+
+    expected = [score(at) for at in range(len(words))]
     for size in (backoff_scores.BLOCK_BYTES, 500):
         monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", size)
         rows = sorted(backoff_scores.score_documents(docs(spark, *texts)).collect())

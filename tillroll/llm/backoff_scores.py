@@ -3,7 +3,8 @@
 Documents are hashed into blocks of a bounded amount of text.  Each block counts its own
 words and word pairs, so a frequent pair leaves it once, however often it occurs.  Those
 count tables are partitioned by the hash of the word or pair and added up over the corpus;
-the totals are joined back to the blocks and summed per document.
+the totals are joined back to the blocks and summed per document.  A text's own words
+and pairs are taken off the totals first, so it is scored by what all others hold.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from xxhash import xxh3_64_intdigest
 
 #: What a word's own frequency is worth where the pair is unknown.
 BACKOFF = 0.4
-#: A pair seen less often in the whole corpus is unknown: it may occur in the scored text alone.
-KNOWN_PAIR = 2
 #: Bytes of text in a block, on average.  The larger a block, the fewer pairs recur between blocks.
 BLOCK_BYTES = 24 << 20
 #: Ranges of keys for each block there is, so that adding up a range takes far less memory than a block.
@@ -75,15 +74,19 @@ def _score_block(docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
     keys = np.append(keys[order], np.iinfo(np.uint64).max)
     counts = np.append(np.concatenate(_unpack(totals["counts"], np.int64))[order], 1)
 
-    def count(wanted):
-        at = np.searchsorted(keys, wanted)
-        return np.where(keys[at] == wanted, counts[at], 1)  # what isn't listed occurs once
+    def elsewhere(wanted):
+        """How often each key occurs outside of the text that it was taken from."""
+        distinct, at, own = np.unique(wanted, return_inverse=True, return_counts=True)
+        place = np.searchsorted(keys, distinct)
+        total = np.where(keys[place] == distinct, counts[place], 1)  # what isn't listed occurs once
+        return (total - own)[at]
 
-    all_words = count(_ALL_WORDS)
+    all_words = counts[np.searchsorted(keys, _ALL_WORDS)]
     scores = []
     for text in docs["text"]:
-        words, pairs = map(count, _keys(text))
-        shares = np.where(pairs >= KNOWN_PAIR, pairs / words[:-1], BACKOFF * words[1:] / all_words)
+        words, pairs = map(elsewhere, _keys(text))
+        unusual = BACKOFF * np.maximum(words[1:], 1) / max(all_words - len(pairs), 1)
+        shares = np.where(pairs > 0, pairs / np.maximum(words[:-1], 1), unusual)
         scores.append((len(pairs), np.log(shares).sum()))
     return pd.DataFrame(scores, columns=["n", "log"]).assign(id=docs["id"].array)[["id", "n", "log"]]
 
@@ -91,8 +94,9 @@ def _score_block(docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
 def score_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, n_words, log_score, mean_log_score``: natural logarithms, counted over all of ``docs``.
 
-    A word after a known predecessor scores count(pair) / count(predecessor), else
-    ``BACKOFF`` times its share of all words.  One row per distinct id: rows that repeat
+    A word scores count(pair) / count(predecessor) if any other text has the pair, else
+    ``BACKOFF`` times its share of all words, all counted without the scored text; a word
+    of no other text counts as seen once.  One row per distinct id: rows that repeat
     an id add up to one document.  Texts that are null or have no words score 0 over 0
     words, with a null mean.
     """
