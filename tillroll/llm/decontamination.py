@@ -18,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import computed_once
+
 #: Bytes of words: digits, letters (A-Z lower-cased) and whatever isn't ASCII; all others part words.
 WORD_BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20
                    for b in range(256))
@@ -25,6 +27,8 @@ WORD_BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else
 SAMPLING = 8
 #: Characters of benchmark text searched in one pass over the corpus.
 BLOCK_CHARS = 8_000_000
+#: Windows that start in one passage of a long benchmark item.
+PASSAGE_WORDS = 10_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -159,13 +163,24 @@ class Phrases:
         return ((len(codes), spans[i], found[i]) for i, codes in enumerate(coded))
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str, str | None]]]:
-    """The benchmark's rows in blocks of about ``BLOCK_CHARS`` characters, each small enough to travel with the job."""
-    rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).dropna(subset=["text"])
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+def _passages(benchmark: DataFrame, window: int, item: str, text: str) -> DataFrame:
+    """``item, text``: each item's words, long ones in passages that share ``window - 1`` words, so no window is cut."""
+    lower = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.filter(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda word: word != "")
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(PASSAGE_WORDS)))
+    return (benchmark.select(F.col(item).cast("string").alias("item"), words.alias("words")).filter(F.size("words") > 0)
+            .select("item", "words", starts.alias("start"))
+            .select("item", F.array_join(F.slice("words", F.col("start"), F.lit(PASSAGE_WORDS + window - 1)), " ").alias("text"))
+            .distinct())
+
+
+def _blocks(passages: DataFrame) -> Iterator[list[tuple[str, str]]]:
+    """The passages in blocks of about ``BLOCK_CHARS`` characters, each small enough to travel with the job."""
+    passages = computed_once(passages)
+    chars = passages.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-chars // BLOCK_CHARS))
     for block in range(blocks):
-        part = rows.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
+        part = passages.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         yield [(r["item"], r["text"]) for r in part.toLocalIterator()]
 
 
@@ -205,11 +220,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: st
     A window is ``window`` consecutive words of an item, or all words of a shorter one.
     Null and wordless texts have no words and no spans; a null item id counts as no
     item, but its text is searched.  An empty benchmark finds nothing.
+
+    A benchmark of several blocks is searched block by block: what one finds is stored
+    before the next is sent out, so only one is in memory at a time.
     """
     found = docs.withColumn(into, F.lit(None).cast(f"struct<{LEAKS.replace(' long', ':long').replace(' array', ':array')}>"))
-    for items in _blocks(benchmark, item, item_text):
-        search = _searcher(docs.sparkSession.sparkContext.broadcast(Phrases(items, window)))
-        found = found.withColumn(into, search(F.col(text), F.col(into)))
+    phrases = None
+    for items in _blocks(_passages(benchmark, window, item, item_text)):
+        if phrases:
+            found = computed_once(found)
+            phrases.destroy()
+        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(items, window))
+        found = found.withColumn(into, _searcher(phrases)(F.col(text), F.col(into)))
     return found
 
 
