@@ -5,9 +5,11 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,6 +253,17 @@ def test_backoff_scores_do_not_depend_on_blocks(spark, monkeypatch):
     assert backoff_scores.score_documents(docs(spark, "a").limit(0)).count() == 0
 
 
+def test_counting_a_block_holds_few_copies_of_its_keys():
+    texts = pd.DataFrame({"block": 0, "text": [" ".join(f"{i}-{j}" for j in range(500)) for i in range(400)]})
+    keys = 8 * 400 * (501 + 500)
+    tracemalloc.start()
+    try:
+        backoff_scores._count_block(texts, 8)
+        assert tracemalloc.get_traced_memory()[1] < 6 * keys
+    finally:
+        tracemalloc.stop()
+
+
 def test_licenses_are_inherited(spark):
     rows = [(1, "p/LICENSE", "Released under the MIT License."), (2, "p/a/b/x.py", "code"), (3, "p/a/COPYING.txt", "Licensed under CC BY-NC 4.0."),
             (4, "q/x.py", "text\nLicensed under the Apache License, Version 2.0.\nmore"), (5, "q/y.py", None), (6, None, "code"), (7, "p/z", "")]

@@ -9,6 +9,8 @@ and pairs are taken off the totals first, so it is scored by what all others hol
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,11 +32,14 @@ _BEFORE = np.uint64(0xC2B2AE3D27D4EB4F)
 _ALL_WORDS = np.uint64(0)
 
 
-def _keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit keys of a text's words, with the start before them, and of its pairs; none without words."""
+def _word_keys(text: str | None) -> list[int]:
+    """64-bit keys of a text's words, with the start before them; none without words."""
     words = [xxh3_64_intdigest(word) for word in (text or "").lower().encode().split()]
-    words = np.array([_START, *words] if words else [], np.uint64)
-    return words, words[:-1] * _BEFORE + words[1:]
+    return [_START, *words] if words else words
+
+
+def _pair_keys(words: np.ndarray) -> np.ndarray:
+    return words[:-1] * _BEFORE + words[1:]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -46,14 +51,25 @@ def _unpack(packed: pd.Series, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(part, np.uint8).reshape(8, -1).T.copy().view(kind)[:, 0] for part in packed]
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers begins."""
+    return np.append(0, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1)
+
+
 def _count_block(docs: pd.DataFrame, ranges: int) -> pd.DataFrame:
     """The count table of a block, cut into equal ranges of keys."""
-    words, pairs = zip(*map(_keys, docs["text"]))
-    keys, times = np.unique(np.concatenate(words + pairs), return_counts=True)
-    keys, times = np.insert(keys, 0, _ALL_WORDS), np.insert(times, 0, sum(map(len, pairs)))
+    # All keys lie in one array that is sorted in place, as copies of them are what a block takes memory for.
+    words = np.fromiter(chain.from_iterable(map(_word_keys, docs["text"])), np.uint64)
+    pairs = _pair_keys(words)[words[1:] != _START]
+    n_words, keys = len(pairs), np.concatenate([[_ALL_WORDS], words, pairs])
+    del words, pairs
+    keys.sort()
+    starts = _starts(keys)
+    times = np.diff(starts, append=len(keys))
+    times[0], keys = n_words, keys[starts]
     part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-    found, starts = np.unique(part, return_index=True)
-    return pd.DataFrame({"part": found.astype(np.int64), "block": docs["block"].iloc[0],
+    starts = _starts(part)
+    return pd.DataFrame({"part": part[starts].astype(np.int64), "block": docs["block"].iloc[0],
                          "keys": map(_pack, np.split(keys, starts[1:])), "counts": map(_pack, np.split(times, starts[1:]))})
 
 
@@ -69,10 +85,11 @@ def _add_up(tables: pd.DataFrame) -> pd.DataFrame:
 
 
 def _score_block(docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-    keys = np.concatenate(_unpack(totals["keys"], np.uint64))
-    order = np.argsort(keys)
-    keys = np.append(keys[order], np.iinfo(np.uint64).max)
-    counts = np.append(np.concatenate(_unpack(totals["counts"], np.int64))[order], 1)
+    # Ranges of keys don't overlap and are sorted within, so in the order of their first keys they are sorted as a whole.
+    ranges = sorted(zip(_unpack(totals["keys"], np.uint64), _unpack(totals["counts"], np.int64)),
+                    key=lambda part: part[0][:1].tolist())
+    keys, counts = map(np.concatenate, zip(*ranges, ([np.uint64(np.iinfo(np.uint64).max)], [1])))
+    del ranges
 
     def elsewhere(wanted):
         """How often each key occurs outside of the text that it was taken from."""
@@ -84,7 +101,8 @@ def _score_block(docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
     all_words = counts[np.searchsorted(keys, _ALL_WORDS)]
     scores = []
     for text in docs["text"]:
-        words, pairs = map(elsewhere, _keys(text))
+        words = np.array(_word_keys(text), np.uint64)
+        words, pairs = elsewhere(words), elsewhere(_pair_keys(words))
         unusual = BACKOFF * np.maximum(words[1:], 1) / max(all_words - len(pairs), 1)
         shares = np.where(pairs > 0, pairs / np.maximum(words[:-1], 1), unusual)
         scores.append((len(pairs), np.log(shares).sum()))
